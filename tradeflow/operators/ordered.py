@@ -156,6 +156,7 @@ def running_totals(
     lags: Mapping[str, str] | None = None,
     ordinal: str | None = "ordinal",
     buckets: int | None = None,
+    materialized: list[DataFrame] | None = None,
 ) -> DataFrame:
     """Add running values over ``order`` within each ``partition_by`` group.
 
@@ -171,6 +172,10 @@ def running_totals(
 
     Pass a narrow ``df``: every column travels through the range shuffle and
     the Arrow pass. Join wide columns back afterwards by a key.
+
+    ``materialized``: when given, the materialised intermediate result is
+    appended to it, so a long-running caller (a stream's batch function) can
+    ``unpersist()`` it once the output is written.
     """
     sums = dict(sums or {})
     lags = dict(lags or {})
@@ -195,6 +200,8 @@ def running_totals(
         .mapInPandas(_local_pass(group_cols, sum_inputs, lag_inputs), out_schema)
     )
     local = materialize(local)
+    if materialized is not None:
+        materialized.append(local)
 
     aggs = [F.max(_LRN).alias("_cnt")]
     for i, _ in enumerate(sum_inputs):

@@ -25,19 +25,24 @@ def _notional() -> F.Column:
     return F.col("qty") * F.col("avg_price_exit")
 
 
+def daily_pnl_aggregates() -> list:
+    """The measures of :func:`model_daily_pnl`, shared with its streaming version."""
+    return [
+        F.count("*").alias("trades"),
+        F.sum("net_profit").alias("net_profit"),
+        F.sum("realized_pnl").alias("realized_pnl"),
+        F.sum("commission").alias("commission"),
+        F.sum("funding").alias("funding"),
+        F.sum(_notional()).alias("volume_usd"),
+    ]
+
+
 def model_daily_pnl(ledger: DataFrame) -> DataFrame:
     """Per (model_name, close_date): trades, summed profit, costs and exit notional."""
     return (
         ledger.filter(F.col("close_time").isNotNull())
         .groupBy("model_name", F.to_date("close_time").alias("close_date"))
-        .agg(
-            F.count("*").alias("trades"),
-            F.sum("net_profit").alias("net_profit"),
-            F.sum("realized_pnl").alias("realized_pnl"),
-            F.sum("commission").alias("commission"),
-            F.sum("funding").alias("funding"),
-            F.sum(_notional()).alias("volume_usd"),
-        )
+        .agg(*daily_pnl_aggregates())
     )
 
 
