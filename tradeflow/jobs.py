@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tradeflow.config import ForecastParams, ReconcileParams
+from tradeflow.plans import dashboards as dash
 from tradeflow.plans import ledger_reports as lr
 from tradeflow.plans import quality as q
 from tradeflow.plans import reconcile as rc
@@ -222,6 +223,25 @@ def forecast_report(spark: SparkSession, root: str) -> DataFrame:
     return _forecast(spark, root).report()
 
 
+# Dashboards --------------------------------------------------------------
+
+
+def refresh_dashboards(spark: SparkSession, root: str) -> DataFrame:
+    """Rewrite the reconciliation and forecast tables for every listed model code.
+
+    The tables go to :func:`tradeflow.plans.dashboards.dashboard_folder`;
+    the result counts their rows per dashboard and code.
+    """
+    return dash.refresh_dashboards(
+        _ledger(spark, root),
+        _legs(spark, root),
+        _trade_models(spark, root),
+        dash.dashboard_folder(spark),
+        RECONCILE,
+        FORECAST,
+    )
+
+
 # Ledger summaries --------------------------------------------------------
 
 

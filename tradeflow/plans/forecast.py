@@ -282,9 +282,15 @@ class ForecastParts:
             .alias("category_name"),
         )
 
-    def report(self) -> DataFrame:
-        """The 38-column chart sorted by close time; empty when no trade is selected."""
+    def report(self, sort: bool = True) -> DataFrame:
+        """The 38-column chart sorted by close time; empty when no trade is selected.
+
+        ``sort=False`` skips the final range shuffle, for writing the rows
+        to a table.
+        """
         rows = self.fanned_out if self.p.tie_fanout else self.with_fields
+        if not sort:
+            return rows
         return rows.orderBy(F.col("close_time").asc_nulls_last(), F.col("label").desc(), F.col("id").asc_nulls_last())
 
 

@@ -502,8 +502,12 @@ class ReconcileParts:
     def ledger_side(self) -> DataFrame:
         return ledger_deal_metrics(self.matches, self.trades_with_metrics, self.p)
 
-    def report(self) -> DataFrame:
-        """The 28-column report sorted by symbol and deal start (NULLs last)."""
+    def report(self, sort: bool = True) -> DataFrame:
+        """The 28-column report sorted by symbol and deal start (NULLs last).
+
+        ``sort=False`` skips the final range shuffle, for writing the rows
+        to a table.
+        """
         d = self.matches.alias("d")
         s = self.screener_side.alias("s")
         t = self.ledger_side.alias("t")
@@ -563,6 +567,8 @@ class ReconcileParts:
             F.col("t.tmm_drawdown").alias("tmm_drawdown"),
             F.col("s.scr_link").alias("scr_link"),
         )
+        if not sort:
+            return out
         return out.orderBy(
             F.col("symbol").asc_nulls_last(),
             F.col("scr_start_time").asc_nulls_last(),
