@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tradeflow.config import ForecastParams, ReconcileParams
 from tradeflow.plans import dashboards as dash
+from tradeflow.plans.backtest import forecast_backtest as _forecast_backtest
 from tradeflow.plans import ledger_reports as lr
 from tradeflow.plans import quality as q
 from tradeflow.plans import reconcile as rc
@@ -223,6 +224,11 @@ def forecast_report(spark: SparkSession, root: str) -> DataFrame:
     return _forecast(spark, root).report()
 
 
+def forecast_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """The forecast replayed at every past day's close and scored against the next days."""
+    return _forecast_backtest(_ledger(spark, root), FORECAST)
+
+
 # Dashboards --------------------------------------------------------------
 
 
