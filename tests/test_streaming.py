@@ -184,3 +184,48 @@ def test_versioned_table_keeps_newest_row_per_key(spark, work):
     versioned.write_version(spark.createDataFrame([("a", 4), (None, 5)], schema), path, 1)
     got = sorted(versioned.latest(spark, path, schema, ["k"]).collect(), key=lambda r: str(r.k))
     assert [tuple(r) for r in got] == [(None, 5), ("a", 4)]
+
+
+def _tagged(spark, rows, schema, source):
+    from pyspark.sql import functions as F
+
+    from tradeflow.streaming.reconciliation import SOURCE
+
+    return spark.createDataFrame(rows, schema).withColumn(SOURCE, F.lit(source))
+
+
+def test_reconciliation_rebuilds_symbols_a_widened_bound_takes_in(spark, work):
+    from tradeflow.plans.reconcile import reconciliation_report
+    from tradeflow.streaming.reconciliation import ReconciliationTable
+
+    later = T0 + dt.timedelta(days=10)
+    # Batch 0: a trade of the model on X, legs of X near it and legs of Y ten
+    # days later, outside the model's time bounds so far.
+    trades0 = [_ledger_row(1, "acct-1233-a", T0, 1.0, symbol="X")]
+    legs0 = [
+        _leg_row("X", T0 + dt.timedelta(hours=2), T0 + dt.timedelta(hours=3), 1.0),
+        _leg_row("Y", later, later + dt.timedelta(hours=1), 2.0),
+    ]
+    # Batch 1: a trade on Z ten days later widens the bounds, so Y's legs now
+    # form a deal although batch 1 brings nothing for Y.
+    trades1 = [_ledger_row(2, "acct-1233-a", later + dt.timedelta(hours=2), 3.0, symbol="Z")]
+
+    table = ReconciliationTable(spark, os.path.join(work, "rec"))
+    table.create()
+
+    def batch(trades, legs):
+        # The stream's rows carry the columns of both tables.
+        return _tagged(spark, trades, LEDGER_SCHEMA, "ledger").unionByName(
+            _tagged(spark, legs, LEGS_SCHEMA, "legs"), allowMissingColumns=True
+        )
+
+    table.apply(batch(trades0, legs0), 0)
+    assert {r.symbol for r in table.current().collect()} == {"X"}
+    table.apply(batch(trades1, []), 1)
+
+    got = table.current()
+    ledger = spark.createDataFrame(trades0 + trades1, LEDGER_SCHEMA)
+    legs = spark.createDataFrame(legs0, LEGS_SCHEMA)
+    want = reconciliation_report(ledger, legs)
+    assert_same_rows(*_rows(got), *_rows(want))
+    assert "Y" in {r.symbol for r in got.collect()}

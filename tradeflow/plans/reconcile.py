@@ -154,13 +154,18 @@ def clip_screener_deals(deals: DataFrame, bounds: DataFrame) -> DataFrame:
     )
 
 
-def clip_ledger_deals(trades: DataFrame, deals: DataFrame) -> DataFrame:
+def deal_span(deals: DataFrame) -> DataFrame:
+    """One row: earliest deal start ``_s`` and latest deal exit ``_e`` over all symbols."""
+    return deals.agg(F.min("deal_start").alias("_s"), F.max("deal_exit").alias("_e"))
+
+
+def clip_ledger_deals(trades: DataFrame, deals: DataFrame, span: DataFrame | None = None) -> DataFrame:
     """Trades overlapping the span from the earliest deal start to the latest deal exit.
 
-    The span is taken over all symbols together; with no deals it is NULL and
-    nothing is kept.
+    The span is taken over all symbols together (or given as ``span``, one
+    row of ``_s, _e``); with no deals it is NULL and nothing is kept.
     """
-    span = deals.agg(F.min("deal_start").alias("_s"), F.max("deal_exit").alias("_e"))
+    span = span if span is not None else deal_span(deals)
     return (
         trades.crossJoin(F.broadcast(span))
         .filter((F.col("open_msk") <= F.col("_e")) & (F.col("close_msk") >= F.col("_s")))
@@ -453,13 +458,27 @@ def unmatched_ledger_trades(trades: DataFrame, deals: DataFrame, p: ReconcilePar
 class ReconcileParts:
     """Shared, lazily built pieces of one reconciliation."""
 
-    def __init__(self, ledger: DataFrame, legs: DataFrame, p: ReconcileParams = DEFAULT):
+    def __init__(
+        self,
+        ledger: DataFrame,
+        legs: DataFrame,
+        p: ReconcileParams = DEFAULT,
+        bounds: DataFrame | None = None,
+        span: DataFrame | None = None,
+    ):
+        """``bounds`` (one row ``lo, hi``) and ``span`` (one row ``_s, _e``) may be
+        given from outside, when ``ledger`` and ``legs`` hold only some symbols
+        but the clipping must follow all of them."""
         self.ledger = ledger
         self.legs = legs
         self.p = p
+        self._bounds = bounds
+        self._span = span
 
     @cached_property
     def bounds(self) -> DataFrame:
+        if self._bounds is not None:
+            return self._bounds
         return model_time_bounds(self.ledger, self.p)
 
     @cached_property
@@ -480,7 +499,7 @@ class ReconcileParts:
 
     @cached_property
     def clipped_trades(self) -> DataFrame:
-        return clip_ledger_deals(self.trades, self.clipped_deals)
+        return clip_ledger_deals(self.trades, self.clipped_deals, self._span)
 
     @cached_property
     def candidates(self) -> DataFrame:
