@@ -48,3 +48,14 @@ def days_between_dates(first: Column | str, last: Column | str) -> Column:
     f = F.col(first) if isinstance(first, str) else first
     la = F.col(last) if isinstance(last, str) else last
     return F.datediff(F.to_date(la), F.to_date(f))
+
+
+def ntz_literal(value: dt.datetime | None) -> Column:
+    """A ``timestamp_ntz`` literal of a naive datetime (NULL for None).
+
+    Built from text, so no time zone is involved and filters on it reach
+    the Parquet scan.
+    """
+    if value is None:
+        return F.lit(None).cast("timestamp_ntz")
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")

@@ -67,7 +67,12 @@ def materialize(df: DataFrame) -> DataFrame:
     is recomputed from the same shuffle, with the same range boundaries.
     """
     if df.sparkSession.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
+        # Writing a checkpoint runs a second job over the rows; with the rows
+        # persisted first it reads them back instead of computing them again.
+        df.persist(StorageLevel.MEMORY_AND_DISK)
+        stored = df.checkpoint(eager=True)
+        df.unpersist()
+        return stored
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 

@@ -32,7 +32,8 @@ from pyspark.sql import functions as F
 
 from tradeflow.config import ReconcileParams
 from tradeflow.functions.prices import entry_price_values, min_side_price
-from tradeflow.functions.timecols import seconds_between, shift
+from tradeflow.functions.timecols import ntz_literal, seconds_between, shift
+from tradeflow.operators.ordered import materialize
 from tradeflow.operators.intervals import interval_pairs
 
 DEFAULT = ReconcileParams()
@@ -102,15 +103,21 @@ def model_time_bounds(ledger: DataFrame, p: ReconcileParams = DEFAULT) -> DataFr
     return agg.select(shift("_lo", p.offset).alias("lo"), shift("_hi", p.offset).alias("hi"))
 
 
-def legs_to_deals(legs: DataFrame, bounds: DataFrame) -> DataFrame:
+def legs_to_deals(legs: DataFrame, bounds: DataFrame | tuple) -> DataFrame:
     """Closed legs inside the bounds grouped into deals by (symbol, close_time).
 
-    ``entry_prices`` lists the distinct raw texts in ascending binary order,
-    then one NULL if any leg had none. ``leg_count`` counts repeated rows.
+    ``bounds`` is the one-row ``lo, hi`` table or the pair of values; values
+    become literals that reach the Parquet scan. ``entry_prices`` lists the
+    distinct raw texts in ascending binary order, then one NULL if any leg
+    had none. ``leg_count`` counts repeated rows.
     """
-    inside = legs.filter(F.col("close_time").isNotNull()).crossJoin(F.broadcast(bounds)).filter(
-        (F.col("close_time") >= F.col("lo")) & (F.col("entry_time") <= F.col("hi"))
-    )
+    closed = legs.filter(F.col("close_time").isNotNull())
+    if isinstance(bounds, DataFrame):
+        closed = closed.crossJoin(F.broadcast(bounds))
+        lo, hi = F.col("lo"), F.col("hi")
+    else:
+        lo, hi = ntz_literal(bounds[0]), ntz_literal(bounds[1])
+    inside = closed.filter((F.col("close_time") >= lo) & (F.col("entry_time") <= hi))
     deals = inside.groupBy("symbol", "close_time").agg(
         F.min("entry_time").alias("deal_start"),
         F.array_sort(F.collect_set("entry_price")).alias("_prices"),
@@ -145,8 +152,14 @@ def ledger_deals(ledger: DataFrame, p: ReconcileParams = DEFAULT, extra: list[st
     )
 
 
-def clip_screener_deals(deals: DataFrame, bounds: DataFrame) -> DataFrame:
-    """Deals overlapping [lo, hi], ends included; nothing when a bound is NULL."""
+def clip_screener_deals(deals: DataFrame, bounds: DataFrame | tuple) -> DataFrame:
+    """Deals overlapping [lo, hi], ends included; nothing when a bound is NULL.
+
+    ``bounds`` is the one-row ``lo, hi`` table or the pair of values.
+    """
+    if not isinstance(bounds, DataFrame):
+        lo, hi = ntz_literal(bounds[0]), ntz_literal(bounds[1])
+        return deals.filter((F.col("deal_start") <= hi) & (F.col("deal_exit") >= lo))
     return (
         deals.crossJoin(F.broadcast(bounds))
         .filter((F.col("deal_start") <= F.col("hi")) & (F.col("deal_exit") >= F.col("lo")))
@@ -159,12 +172,16 @@ def deal_span(deals: DataFrame) -> DataFrame:
     return deals.agg(F.min("deal_start").alias("_s"), F.max("deal_exit").alias("_e"))
 
 
-def clip_ledger_deals(trades: DataFrame, deals: DataFrame, span: DataFrame | None = None) -> DataFrame:
+def clip_ledger_deals(trades: DataFrame, deals: DataFrame, span: DataFrame | tuple | None = None) -> DataFrame:
     """Trades overlapping the span from the earliest deal start to the latest deal exit.
 
-    The span is taken over all symbols together (or given as ``span``, one
-    row of ``_s, _e``); with no deals it is NULL and nothing is kept.
+    The span is taken over all symbols together, or given as ``span`` (one
+    row of ``_s, _e``, or the pair of values); with no deals it is NULL and
+    nothing is kept.
     """
+    if isinstance(span, tuple):
+        s, e = ntz_literal(span[0]), ntz_literal(span[1])
+        return trades.filter((F.col("open_msk") <= e) & (F.col("close_msk") >= s))
     span = span if span is not None else deal_span(deals)
     return (
         trades.crossJoin(F.broadcast(span))
@@ -456,7 +473,15 @@ def unmatched_ledger_trades(trades: DataFrame, deals: DataFrame, p: ReconcilePar
 
 
 class ReconcileParts:
-    """Shared, lazily built pieces of one reconciliation."""
+    """Shared, lazily built pieces of one reconciliation.
+
+    The two one-row bounds (the model's time bounds and the deal span) are
+    read once as values, so they reach the Parquet scans as pushed filters.
+    The pieces several branches of the report read (deals, clipped trades,
+    matches) are materialised once (see
+    :func:`tradeflow.operators.ordered.materialize`) instead of being
+    recomputed by every branch. :meth:`release` frees persisted copies.
+    """
 
     def __init__(
         self,
@@ -474,6 +499,18 @@ class ReconcileParts:
         self.p = p
         self._bounds = bounds
         self._span = span
+        self._held: list[DataFrame] = []
+
+    def _keep(self, df: DataFrame) -> DataFrame:
+        kept = materialize(df)
+        self._held.append(kept)
+        return kept
+
+    def release(self) -> None:
+        """Unpersist the materialised pieces (checkpointed ones stay on storage)."""
+        for df in self._held:
+            df.unpersist()
+        self._held.clear()
 
     @cached_property
     def bounds(self) -> DataFrame:
@@ -481,9 +518,15 @@ class ReconcileParts:
             return self._bounds
         return model_time_bounds(self.ledger, self.p)
 
+    @cached_property
+    def bound_values(self) -> tuple:
+        """``(lo, hi)`` of the one-row bounds, read once."""
+        row = self.bounds.first()
+        return (row.lo, row.hi) if row is not None else (None, None)
+
     @cached_property
     def deals(self) -> DataFrame:
-        return legs_to_deals(self.legs, self.bounds)
+        return self._keep(legs_to_deals(self.legs, self.bound_values))
 
     @cached_property
     def trades(self) -> DataFrame:
@@ -495,11 +538,24 @@ class ReconcileParts:
 
     @cached_property
     def clipped_deals(self) -> DataFrame:
-        return clip_screener_deals(self.deals, self.bounds)
+        return clip_screener_deals(self.deals, self.bound_values)
+
+    @cached_property
+    def span_values(self) -> tuple:
+        """``(start, end)`` of the deal span over all symbols, read once."""
+        span = self._span if self._span is not None else deal_span(self.clipped_deals)
+        row = span.first()
+        return (row["_s"], row["_e"]) if row is not None else (None, None)
 
     @cached_property
     def clipped_trades(self) -> DataFrame:
-        return clip_ledger_deals(self.trades, self.clipped_deals, self._span)
+        s, e = self.span_values
+        # The same test on the unshifted times, so it reaches the Parquet scan.
+        early = self.ledger.filter(
+            (F.col("open_time") <= ntz_literal(None if e is None else e - self.p.offset))
+            & (F.col("close_time") >= ntz_literal(None if s is None else s - self.p.offset))
+        )
+        return self._keep(clip_ledger_deals(ledger_deals(early, self.p), self.clipped_deals, (s, e)))
 
     @cached_property
     def candidates(self) -> DataFrame:
@@ -507,7 +563,7 @@ class ReconcileParts:
 
     @cached_property
     def matches(self) -> DataFrame:
-        return nearest_match(self.candidates)
+        return self._keep(nearest_match(self.candidates))
 
     @cached_property
     def screener_side(self) -> DataFrame:

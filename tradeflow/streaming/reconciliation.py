@@ -28,6 +28,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tradeflow.config import ReconcileParams
+from tradeflow.functions.timecols import ntz_literal
 from tradeflow.operators.ordered import broadcast_if_small
 from tradeflow.plans.reconcile import ReconcileParts, ledger_deals, model_time_bounds, model_trades
 from tradeflow.sources.schemas import LEDGER_SCHEMA, LEGS_SCHEMA
@@ -74,8 +75,9 @@ class ReconciliationTable:
         self.rebuilt = os.path.join(path, "rebuilt")
         empty = ReconcileParts(
             spark.createDataFrame([], LEDGER_SCHEMA), spark.createDataFrame([], LEGS_SCHEMA), p
-        ).report(sort=False)
-        self.report_schema = _all_nullable(empty.schema)
+        )
+        self.report_schema = _all_nullable(empty.report(sort=False).schema)
+        empty.release()
 
     def create(self) -> None:
         for path, schema in (
@@ -120,13 +122,13 @@ class ReconciliationTable:
         touched = [legs_new.select("symbol"), model_trades(ledger_new, p).select("symbol")]
         span_start, span_end = prev.span_start, prev.span_end
         if lo is not None:
-            inside = F.col("close_time").isNotNull() & (F.col("close_time") >= F.lit(lo)) & (
-                F.col("entry_time") <= F.lit(hi)
+            inside = F.col("close_time").isNotNull() & (F.col("close_time") >= ntz_literal(lo)) & (
+                F.col("entry_time") <= ntz_literal(hi)
             )
             entering = [legs_new.filter(inside)]
             if bounds_changed:
                 was_inside = (
-                    (F.col("close_time") >= F.lit(prev.lo)) & (F.col("entry_time") <= F.lit(prev.hi))
+                    (F.col("close_time") >= ntz_literal(prev.lo)) & (F.col("entry_time") <= ntz_literal(prev.hi))
                     if prev.lo is not None
                     else F.lit(False)
                 )
@@ -141,9 +143,9 @@ class ReconciliationTable:
 
         if span_start is not None and (span_start, span_end) != (prev.span_start, prev.span_end):
             trades = ledger_deals(ledger_all, p)
-            now_in = (F.col("open_msk") <= F.lit(span_end)) & (F.col("close_msk") >= F.lit(span_start))
+            now_in = (F.col("open_msk") <= ntz_literal(span_end)) & (F.col("close_msk") >= ntz_literal(span_start))
             was_in = (
-                (F.col("open_msk") <= F.lit(prev.span_end)) & (F.col("close_msk") >= F.lit(prev.span_start))
+                (F.col("open_msk") <= ntz_literal(prev.span_end)) & (F.col("close_msk") >= ntz_literal(prev.span_start))
                 if prev.span_start is not None
                 else F.lit(False)
             )
@@ -169,6 +171,7 @@ class ReconciliationTable:
         versioned.write_version(
             spark.createDataFrame([(lo, hi, span_start, span_end)], BOUNDS_SCHEMA), self.bounds, batch_id
         )
+        parts.release()
 
     def current(self) -> DataFrame:
         """The report now: per symbol, the rows of the latest batch that rebuilt it."""
