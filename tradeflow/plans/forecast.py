@@ -18,20 +18,16 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradeflow.config import ForecastParams
-from tradeflow.functions.timecols import micros
+from tradeflow.functions.timecols import micros, ntz_literal
 from tradeflow.plans import pnl
 from tradeflow.sources.schemas import LEDGER_SCHEMA
 
 DEFAULT = ForecastParams()
 
-# Grid steps generated per task; a busy model's three-day grid is built in
-# chunks of this many steps spread over many tasks instead of one array.
-GRID_CHUNK = 100_000
-
 SERIES_COLUMNS = [
     "close_time",
     "cum_pnl",
@@ -127,28 +123,36 @@ class ForecastParts:
         return pnl.ols_slope(self.indexed)
 
     @cached_property
-    def lines(self) -> DataFrame:
-        """One row holding every scalar the lines need: b, k, first_pnl, median."""
-        return (
-            self.slope.crossJoin(self.chord)
+    def values(self) -> dict:
+        """Every one-row statistic of the chart, read in one job.
+
+        ``b``, ``k``, ``first_pnl``, ``median``, ``stddev`` and the offsets
+        ``zNN``. Drawing the lines with these as literals keeps each
+        statistic's plan out of every branch of the chart.
+        """
+        row = (
+            self.slope.select("b")
+            .crossJoin(self.chord.select("k"))
             .crossJoin(self.endpoints.select("first_pnl"))
-            .crossJoin(self.stats.select("median"))
-        )
+            .crossJoin(self.stats.select("median", "stddev"))
+            .crossJoin(self.offsets)
+        ).first()
+        return row.asDict()
 
     @cached_property
     def actual(self) -> DataFrame:
         """Real chart rows with ``id``: cumulative profit and the three lines."""
         t = F.col("t")
-        one = F.broadcast(self.lines)
+        v = self.values
         nothing = F.lit(None).cast("double")
-        return self.curve.crossJoin(one).select(
+        return self.curve.select(
             "id",
             "close_time",
             "cum_pnl",
             *[nothing.alias(c) for c in SERIES_COLUMNS[2:8]],
-            (t * F.col("b")).alias("cum_regression"),
-            (t * F.col("median") * F.lit(self.p.scale)).alias("cum_median_regression"),
-            (t * F.col("k") + F.col("first_pnl")).alias("cum_median_cum_pnl"),
+            (t * _number(v["b"])).alias("cum_regression"),
+            (t * _number(v["median"]) * F.lit(self.p.scale)).alias("cum_median_regression"),
+            (t * _number(v["k"]) + _number(v["first_pnl"])).alias("cum_median_cum_pnl"),
             F.lit("real").alias("label"),
         )
 
@@ -174,49 +178,54 @@ class ForecastParts:
             .withColumn("step_us", F.round(F.lit(horizon_us) / F.col("steps")).cast("long"))
         )
 
+    @cached_property
+    def step_values(self):
+        """The one row of :attr:`steps` (None without trades), read once."""
+        return self.steps.first()
+
     @cached_property
     def grid(self) -> DataFrame:
-        """Forecast steps ``step = 1..steps`` at ``last_close_time + step * step_us``."""
-        chunked = self.steps.withColumn(
-            "_chunk", F.explode(F.sequence(F.lit(0), F.floor((F.col("steps") - 1) / GRID_CHUNK).cast("int")))
-        ).repartition("_chunk")
-        lo = F.col("_chunk") * GRID_CHUNK + 1
-        hi = F.least(F.col("steps"), (F.col("_chunk") + 1) * GRID_CHUNK)
-        rows = chunked.withColumn("step", F.explode(F.sequence(lo.cast("int"), hi.cast("int"))))
-        return rows.select(
+        """Forecast steps ``step = 1..steps`` at ``last_close_time + step * step_us``.
+
+        The steps are a distributed range, so a long grid is generated by
+        many tasks.
+        """
+        spark = self.ledger.sparkSession
+        sv = self.step_values
+        if sv is None:
+            return spark.createDataFrame([], "step int, step_time timestamp_ntz, last_close_time timestamp_ntz")
+        start = ntz_literal(sv.last_close_time)
+        steps = spark.range(1, sv.steps + 1).select(F.col("id").cast("int").alias("step"))
+        return steps.select(
             "step",
-            F.timestamp_add("MICROSECOND", F.col("step").cast("long") * F.col("step_us"), F.col("last_close_time")).alias(
-                "step_time"
-            ),
-            "last_close_time",
+            F.timestamp_add("MICROSECOND", F.col("step").cast("long") * F.lit(sv.step_us), start).alias("step_time"),
+            start.alias("last_close_time"),
         )
 
     @cached_property
     def fan(self) -> DataFrame:
         """Predicted chart rows, one per grid step."""
+        v = self.values
+        point = self.last_point.first()
+        last_cum = _number(point.last_cum_pnl if point is not None else None)
+        chord_row = self.last_chord.first()
+        last_chord = _number(chord_row.last_chord if chord_row is not None else None)
         scale = F.lit(self.p.scale)
         s = F.col("step")
-        centre = F.col("last_cum_pnl") + (s - 1) * F.col("median") * scale
-        scalars = (
-            self.last_point.select("last_cum_pnl")
-            .crossJoin(self.stats.select("median", "stddev"))
-            .crossJoin(self.offsets)
-            .crossJoin(self.chord.select("k"))
-            .crossJoin(self.last_chord)
-        )
+        median, stddev = _number(v["median"]), _number(v["stddev"])
+        centre = last_cum + (s - 1) * median * scale
         paths = {
-            pnl.path_name(q): F.col("last_cum_pnl")
-            + (s - 1) * (F.col("median") + F.col(pnl.offset_name(q)) * F.col("stddev")) * scale
+            pnl.path_name(q): last_cum + (s - 1) * (median + _number(v[pnl.offset_name(q)]) * stddev) * scale
             for q in self.p.quantiles
         }
         nothing = F.lit(None).cast("double")
-        return self.grid.crossJoin(F.broadcast(scalars)).select(
+        return self.grid.select(
             F.col("step_time").alias("close_time"),
             centre.cast("double").alias("cum_pnl"),
             *[paths.get(c, nothing).cast("double").alias(c) for c in SERIES_COLUMNS[2:8]],
             nothing.alias("cum_regression"),
             nothing.alias("cum_median_regression"),
-            (F.col("last_chord") + s * F.col("k")).cast("double").alias("cum_median_cum_pnl"),
+            (last_chord + s * _number(v["k"])).cast("double").alias("cum_median_cum_pnl"),
             F.lit("predicted").alias("label"),
         )
 
@@ -248,12 +257,14 @@ class ForecastParts:
         with dashboards built on it; :attr:`with_fields` is the default.
         """
         base = self.curve.select("close_time", "cum_pnl")
-        kept = self.curve.filter(F.col("kept")).crossJoin(F.broadcast(self.lines))
-        reg = kept.select("close_time", (F.col("t") * F.col("b")).alias("cum_regression"))
+        kept = self.curve.filter(F.col("kept"))
+        v = self.values
+        t = F.col("t")
+        reg = kept.select("close_time", (t * _number(v["b"])).alias("cum_regression"))
         med = kept.select(
-            "close_time", (F.col("t") * F.col("median") * F.lit(self.p.scale)).alias("cum_median_regression")
+            "close_time", (t * _number(v["median"]) * F.lit(self.p.scale)).alias("cum_median_regression")
         )
-        cho = kept.select("close_time", (F.col("t") * F.col("k") + F.col("first_pnl")).alias("cum_median_cum_pnl"))
+        cho = kept.select("close_time", (t * _number(v["k"]) + _number(v["first_pnl"])).alias("cum_median_cum_pnl"))
         nothing = F.lit(None).cast("double")
         actual = (
             base.join(reg, "close_time", "left")
@@ -294,6 +305,11 @@ class ForecastParts:
         return rows.orderBy(F.col("close_time").asc_nulls_last(), F.col("label").desc(), F.col("id").asc_nulls_last())
 
 
+def _number(value: float | None) -> Column:
+    """A double literal (NULL for None)."""
+    return F.lit(value).cast("double")
+
+
 def micros_per_day() -> int:
     import datetime as dt
 
