@@ -132,6 +132,13 @@ def reconciliation_report(spark: SparkSession, root: str) -> DataFrame:
     return _reconcile(spark, root).report()
 
 
+def reconciliation_by_model_code(spark: SparkSession, root: str) -> DataFrame:
+    """The reconciliation of every code in ``trade_models`` in one plan, ``model_code`` first."""
+    return rc.reconciliation_by_model_code(
+        _ledger(spark, root), _legs(spark, root), _trade_models(spark, root), RECONCILE
+    )
+
+
 # Profit and loss, forecast ---------------------------------------------
 
 

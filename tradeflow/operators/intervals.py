@@ -15,6 +15,7 @@ no bin and match nothing.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,9 +29,9 @@ def interval_pairs(
     points: DataFrame,
     intervals: DataFrame,
     *,
-    point_key: str,
+    point_key: str | Sequence[str],
     point_time: str,
-    interval_key: str,
+    interval_key: str | Sequence[str],
     start: Column,
     end: Column,
     bin_width: dt.timedelta,
@@ -38,8 +39,14 @@ def interval_pairs(
     """Inner pairs of (point, interval) with equal keys and start <= time <= end.
 
     ``start`` and ``end`` are expressions over ``intervals``; the two inputs
-    must not share column names. The output carries all columns of both.
+    must not share column names. ``point_key`` and ``interval_key`` name one
+    column each or equally long lists of columns compared pairwise. The
+    output carries all columns of both.
     """
+    point_keys = [point_key] if isinstance(point_key, str) else list(point_key)
+    interval_keys = [interval_key] if isinstance(interval_key, str) else list(interval_key)
+    if len(point_keys) != len(interval_keys):
+        raise ValueError("point_key and interval_key must have the same number of columns")
     with_bins = intervals.withColumn("_s", start).withColumn("_e", end)
     exploded = with_bins.withColumn(
         _BIN,
@@ -51,8 +58,12 @@ def interval_pairs(
         ),
     )
     located = points.withColumn("_pbin", time_bin(point_time, bin_width))
+    cond = None
+    for pk, ik in zip(point_keys, interval_keys):
+        same = located[pk] == exploded[ik]
+        cond = same if cond is None else cond & same
     cond = (
-        (located[point_key] == exploded[interval_key])
+        cond
         & (located["_pbin"] == exploded[_BIN])
         & (located[point_time] >= exploded["_s"])
         & (located[point_time] <= exploded["_e"])

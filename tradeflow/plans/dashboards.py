@@ -8,10 +8,13 @@ The dashboards read two Parquet tables under one folder, each partitioned by
 
 A refresh replaces each table whole with the reports of every code listed
 in ``trade_models``, so a code whose report has become empty, or that is no
-longer listed, leaves no stale rows behind. Each table is written by one job
-over the union of the codes' report plans. Codes are a short reference list
-(its length is checked before it is read to the driver); each code's branch
-is an ordinary distributed plan whose model filter reaches the Parquet scan.
+longer listed, leaves no stale rows behind. Each table is written by one job.
+The reconciliation of all codes is one plan keyed by ``model_code``
+(:class:`tradeflow.plans.reconcile.ReconcileByCode`), so the tables are read
+once however many codes are listed. The forecast is the union of one plan
+branch per code; codes are a short reference list (its length is checked
+before it is read to the driver), and each branch's model filter reaches the
+Parquet scan.
 """
 
 from __future__ import annotations
@@ -25,10 +28,7 @@ from pyspark.sql import functions as F
 
 from tradeflow.config import ForecastParams, ReconcileParams
 from tradeflow.plans.forecast import ForecastParts
-from tradeflow.plans.reconcile import ReconcileParts
-
-# A reference list longer than this is not a list of model codes.
-MAX_CODES = 10_000
+from tradeflow.plans.reconcile import MAX_CODES, ReconcileByCode
 
 # Session setting naming the folder the dashboard tables live in.
 TARGET_SETTING = "tradeflow.dashboards.dir"
@@ -94,13 +94,7 @@ def refresh_dashboards(
     codes = listed_codes(trade_models)
     if not codes:
         return spark.createDataFrame([], "dashboard string, model_code bigint, rows bigint")
-    rec = _tagged(
-        [
-            ReconcileParts(ledger, legs, dataclasses.replace(reconcile, model=str(c))).report(sort=False)
-            for c in codes
-        ],
-        codes,
-    )
+    rec = ReconcileByCode(ledger, legs, trade_models, reconcile).report(sort=False)
     fc = _tagged(
         [ForecastParts(ledger, dataclasses.replace(forecast, model=str(c))).report(sort=False) for c in codes], codes
     )

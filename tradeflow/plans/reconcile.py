@@ -25,15 +25,16 @@ one-row bounds are attached with broadcast cross joins.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradeflow.config import ReconcileParams
 from tradeflow.functions.prices import entry_price_values, min_side_price
 from tradeflow.functions.timecols import ntz_literal, seconds_between, shift
-from tradeflow.operators.ordered import materialize
+from tradeflow.operators.ordered import broadcast_if_small, materialize
 from tradeflow.operators.intervals import interval_pairs
 
 DEFAULT = ReconcileParams()
@@ -103,13 +104,17 @@ def model_time_bounds(ledger: DataFrame, p: ReconcileParams = DEFAULT) -> DataFr
     return agg.select(shift("_lo", p.offset).alias("lo"), shift("_hi", p.offset).alias("hi"))
 
 
-def legs_to_deals(legs: DataFrame, bounds: DataFrame | tuple) -> DataFrame:
+def legs_to_deals(legs: DataFrame, bounds: DataFrame | tuple, by: Sequence[str] = ()) -> DataFrame:
     """Closed legs inside the bounds grouped into deals by (symbol, close_time).
 
     ``bounds`` is the one-row ``lo, hi`` table or the pair of values; values
     become literals that reach the Parquet scan. ``entry_prices`` lists the
     distinct raw texts in ascending binary order, then one NULL if any leg
     had none. ``leg_count`` counts repeated rows.
+
+    With key columns ``by``, ``bounds`` is a small table with one row per key
+    and each key gets the deals of the legs inside its own bounds, keyed by
+    those columns too.
     """
     closed = legs.filter(F.col("close_time").isNotNull())
     if isinstance(bounds, DataFrame):
@@ -118,7 +123,7 @@ def legs_to_deals(legs: DataFrame, bounds: DataFrame | tuple) -> DataFrame:
     else:
         lo, hi = ntz_literal(bounds[0]), ntz_literal(bounds[1])
     inside = closed.filter((F.col("close_time") >= lo) & (F.col("entry_time") <= hi))
-    deals = inside.groupBy("symbol", "close_time").agg(
+    deals = inside.groupBy(*by, "symbol", "close_time").agg(
         F.min("entry_time").alias("deal_start"),
         F.array_sort(F.collect_set("entry_price")).alias("_prices"),
         F.max(F.col("entry_price").isNull()).alias("_has_null"),
@@ -128,7 +133,12 @@ def legs_to_deals(legs: DataFrame, bounds: DataFrame | tuple) -> DataFrame:
         F.col("_has_null"), F.concat(F.col("_prices"), F.array(F.lit(None).cast("string")))
     ).otherwise(F.col("_prices"))
     return deals.select(
-        "symbol", "deal_start", F.col("close_time").alias("deal_exit"), prices.alias("entry_prices"), "leg_count"
+        *by,
+        "symbol",
+        "deal_start",
+        F.col("close_time").alias("deal_exit"),
+        prices.alias("entry_prices"),
+        "leg_count",
     )
 
 
@@ -137,10 +147,17 @@ def ledger_deals(ledger: DataFrame, p: ReconcileParams = DEFAULT, extra: list[st
 
     ``extra`` ledger columns are carried along for the metrics.
     """
+    return screener_clock(model_trades(ledger, p), p, extra)
+
+
+def screener_clock(
+    trades: DataFrame, p: ReconcileParams = DEFAULT, extra: list[str] | None = None, by: Sequence[str] = ()
+) -> DataFrame:
+    """Trades with both times present, moved onto the screener clock, key columns ``by`` first."""
     return (
-        model_trades(ledger, p)
-        .filter(F.col("open_time").isNotNull() & F.col("close_time").isNotNull())
+        trades.filter(F.col("open_time").isNotNull() & F.col("close_time").isNotNull())
         .select(
+            *by,
             "id",
             "symbol",
             shift("open_time", p.offset).alias("open_msk"),
@@ -152,50 +169,70 @@ def ledger_deals(ledger: DataFrame, p: ReconcileParams = DEFAULT, extra: list[st
     )
 
 
-def clip_screener_deals(deals: DataFrame, bounds: DataFrame | tuple) -> DataFrame:
+def clip_screener_deals(deals: DataFrame, bounds: DataFrame | tuple, by: Sequence[str] = ()) -> DataFrame:
     """Deals overlapping [lo, hi], ends included; nothing when a bound is NULL.
 
-    ``bounds`` is the one-row ``lo, hi`` table or the pair of values.
+    ``bounds`` is the one-row ``lo, hi`` table or the pair of values; with key
+    columns ``by``, a small table of one row per key, joined on the keys.
     """
     if not isinstance(bounds, DataFrame):
         lo, hi = ntz_literal(bounds[0]), ntz_literal(bounds[1])
         return deals.filter((F.col("deal_start") <= hi) & (F.col("deal_exit") >= lo))
+    attached = deals.join(F.broadcast(bounds), list(by)) if by else deals.crossJoin(F.broadcast(bounds))
     return (
-        deals.crossJoin(F.broadcast(bounds))
+        attached
         .filter((F.col("deal_start") <= F.col("hi")) & (F.col("deal_exit") >= F.col("lo")))
         .select(*deals.columns)
     )
 
 
-def deal_span(deals: DataFrame) -> DataFrame:
-    """One row: earliest deal start ``_s`` and latest deal exit ``_e`` over all symbols."""
-    return deals.agg(F.min("deal_start").alias("_s"), F.max("deal_exit").alias("_e"))
+def deal_span(deals: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Earliest deal start ``_s`` and latest deal exit ``_e`` over all symbols.
+
+    One row, or one row per key of ``by``.
+    """
+    return deals.groupBy(*by).agg(F.min("deal_start").alias("_s"), F.max("deal_exit").alias("_e"))
 
 
-def clip_ledger_deals(trades: DataFrame, deals: DataFrame, span: DataFrame | tuple | None = None) -> DataFrame:
+def clip_ledger_deals(
+    trades: DataFrame, deals: DataFrame, span: DataFrame | tuple | None = None, by: Sequence[str] = ()
+) -> DataFrame:
     """Trades overlapping the span from the earliest deal start to the latest deal exit.
 
     The span is taken over all symbols together, or given as ``span`` (one
     row of ``_s, _e``, or the pair of values); with no deals it is NULL and
-    nothing is kept.
+    nothing is kept. With key columns ``by``, each key has its own span.
     """
     if isinstance(span, tuple):
         s, e = ntz_literal(span[0]), ntz_literal(span[1])
         return trades.filter((F.col("open_msk") <= e) & (F.col("close_msk") >= s))
-    span = span if span is not None else deal_span(deals)
+    span = span if span is not None else deal_span(deals, by)
+    attached = trades.join(F.broadcast(span), list(by)) if by else trades.crossJoin(F.broadcast(span))
     return (
-        trades.crossJoin(F.broadcast(span))
+        attached
         .filter((F.col("open_msk") <= F.col("_e")) & (F.col("close_msk") >= F.col("_s")))
         .select(*trades.columns)
     )
 
 
-def _band_pairs(deals: DataFrame, trades: DataFrame, p: ReconcileParams) -> DataFrame:
-    """Pairs of a deal and a trade of the same symbol opening within the tolerance band."""
+def _prefixed(prefix: str, by: Sequence[str]) -> list:
+    return [F.col(c).alias(prefix + c) for c in by]
+
+
+def _unprefixed(prefix: str, by: Sequence[str]) -> list:
+    return [F.col(prefix + c).alias(c) for c in by]
+
+
+def _band_pairs(deals: DataFrame, trades: DataFrame, p: ReconcileParams, by: Sequence[str] = ()) -> DataFrame:
+    """Pairs of a deal and a trade of the same symbol (and keys) opening within the tolerance band."""
     d = deals.select(
-        F.col("symbol").alias("d_symbol"), F.col("deal_start").alias("d_start"), F.col("deal_exit").alias("d_exit")
+        *_prefixed("d_", by),
+        F.col("symbol").alias("d_symbol"),
+        F.col("deal_start").alias("d_start"),
+        F.col("deal_exit").alias("d_exit"),
     )
     t = trades.select(
+        *_prefixed("t_", by),
         F.col("id").alias("t_id"),
         F.col("symbol").alias("t_symbol"),
         F.col("open_msk").alias("t_open"),
@@ -204,23 +241,28 @@ def _band_pairs(deals: DataFrame, trades: DataFrame, p: ReconcileParams) -> Data
     return interval_pairs(
         t,
         d,
-        point_key="t_symbol",
+        point_key=[*("t_" + c for c in by), "t_symbol"],
         point_time="t_open",
-        interval_key="d_symbol",
+        interval_key=[*("d_" + c for c in by), "d_symbol"],
         start=shift("d_start", -p.tolerance),
         end=shift("d_exit", p.tolerance),
         bin_width=p.bin_width,
     )
 
 
-def candidate_matches(deals: DataFrame, trades: DataFrame, p: ReconcileParams = DEFAULT) -> DataFrame:
+def candidate_matches(
+    deals: DataFrame, trades: DataFrame, p: ReconcileParams = DEFAULT, by: Sequence[str] = ()
+) -> DataFrame:
     """Every deal-trade pair within the band, plus each unpaired deal and trade once.
 
     ``time_diff`` is the absolute difference in seconds between the trade's
-    open and the deal's start (NULL on unpaired rows).
+    open and the deal's start (NULL on unpaired rows). With key columns
+    ``by``, deals and trades pair only within a key, and a deal or trade is
+    unpaired per key.
     """
-    pairs = _band_pairs(deals, trades, p)
+    pairs = _band_pairs(deals, trades, p, by)
     paired = pairs.select(
+        *_unprefixed("d_", by),
         F.col("d_symbol").alias("symbol"),
         F.col("d_start").alias("deal_start"),
         F.col("d_exit").alias("deal_exit"),
@@ -229,8 +271,11 @@ def candidate_matches(deals: DataFrame, trades: DataFrame, p: ReconcileParams =
         F.col("t_close").alias("close_msk"),
         F.abs(seconds_between("d_start", "t_open")).alias("time_diff"),
     )
-    deal_keys = pairs.select(F.col("d_symbol").alias("symbol"), F.col("d_exit").alias("deal_exit"))
-    lonely_deals = deals.join(deal_keys, ["symbol", "deal_exit"], "left_anti").select(
+    deal_keys = pairs.select(
+        *_unprefixed("d_", by), F.col("d_symbol").alias("symbol"), F.col("d_exit").alias("deal_exit")
+    )
+    lonely_deals = deals.join(deal_keys, [*by, "symbol", "deal_exit"], "left_anti").select(
+        *by,
         "symbol",
         "deal_start",
         "deal_exit",
@@ -239,8 +284,9 @@ def candidate_matches(deals: DataFrame, trades: DataFrame, p: ReconcileParams =
         F.lit(None).cast("timestamp_ntz").alias("close_msk"),
         F.lit(None).cast("double").alias("time_diff"),
     )
-    trade_keys = pairs.select(F.col("t_id").alias("id"))
-    lonely_trades = trades.join(trade_keys, "id", "left_anti").select(
+    trade_keys = pairs.select(*_unprefixed("t_", by), F.col("t_id").alias("id"))
+    lonely_trades = trades.join(trade_keys, [*by, "id"], "left_anti").select(
+        *by,
         "symbol",
         F.lit(None).cast("timestamp_ntz").alias("deal_start"),
         F.lit(None).cast("timestamp_ntz").alias("deal_exit"),
@@ -252,14 +298,14 @@ def candidate_matches(deals: DataFrame, trades: DataFrame, p: ReconcileParams =
     return paired.unionByName(lonely_deals).unionByName(lonely_trades)
 
 
-def nearest_match(candidates: DataFrame) -> DataFrame:
+def nearest_match(candidates: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One row per (symbol, deal_start, deal_exit) group: its nearest candidate.
 
     Least ``time_diff`` wins, NULL last; ties go to the earliest open, then
     the earliest close, then the lowest id. All unpaired trades of a symbol
     share the group (symbol, NULL, NULL), so one survives. The choice is an
     aggregate (partial per task, then merged), so a busy group never has to
-    be sorted in one task.
+    be sorted in one task. Key columns ``by`` are part of the group.
     """
     best = F.min(
         F.struct(
@@ -270,8 +316,9 @@ def nearest_match(candidates: DataFrame) -> DataFrame:
             "id",
         )
     ).alias("_best")
-    chosen = candidates.groupBy("symbol", "deal_start", "deal_exit").agg(best)
+    chosen = candidates.groupBy(*by, "symbol", "deal_start", "deal_exit").agg(best)
     return chosen.select(
+        *by,
         "symbol",
         F.least("deal_start", "_best.open_msk").alias("min_time"),
         "deal_start",
@@ -283,10 +330,16 @@ def nearest_match(candidates: DataFrame) -> DataFrame:
     )
 
 
-def _deal_leg_pairs(deals: DataFrame, legs: DataFrame, p: ReconcileParams) -> DataFrame:
-    """Pairs of a deal and a leg of its symbol entered within [deal_start, deal_exit]."""
+def _deal_leg_pairs(deals: DataFrame, legs: DataFrame, p: ReconcileParams, by: Sequence[str] = ()) -> DataFrame:
+    """Pairs of a deal and a leg of its symbol entered within [deal_start, deal_exit].
+
+    Legs carry no key: a leg pairs with the deals of every key that hold it.
+    """
     d = deals.select(
-        F.col("symbol").alias("d_symbol"), F.col("deal_start").alias("d_start"), F.col("deal_exit").alias("d_exit")
+        *_prefixed("d_", by),
+        F.col("symbol").alias("d_symbol"),
+        F.col("deal_start").alias("d_start"),
+        F.col("deal_exit").alias("d_exit"),
     )
     lg = legs.select(
         F.col("symbol").alias("l_symbol"),
@@ -310,17 +363,18 @@ def _deal_leg_pairs(deals: DataFrame, legs: DataFrame, p: ReconcileParams) -> Da
     )
 
 
-def _deal_key(pairs: DataFrame) -> list:
+def _deal_key(by: Sequence[str] = ()) -> list:
     return [
+        *_unprefixed("d_", by),
         F.col("d_symbol").alias("symbol"),
         F.col("d_start").alias("deal_start"),
         F.col("d_exit").alias("deal_exit"),
     ]
 
 
-def _screener_aggregates(deals: DataFrame, legs: DataFrame, p: ReconcileParams) -> DataFrame:
-    pairs = _deal_leg_pairs(deals, legs, p)
-    agg = pairs.groupBy(*_deal_key(pairs)).agg(
+def _screener_aggregates(deals: DataFrame, legs: DataFrame, p: ReconcileParams, by: Sequence[str] = ()) -> DataFrame:
+    pairs = _deal_leg_pairs(deals, legs, p, by)
+    agg = pairs.groupBy(*_deal_key(by)).agg(
         F.sum("l_trades").alias("scr_trade_count"),
         F.sum("l_pnl").alias("scr_pnl"),
         F.max("l_drawdown").alias("scr_drawdown"),
@@ -328,16 +382,19 @@ def _screener_aggregates(deals: DataFrame, legs: DataFrame, p: ReconcileParams)
         F.max("l_close_price").alias("scr_close_price"),
         F.count("*").alias("_legs"),
     )
-    base = deals.select("symbol", "deal_start", "deal_exit")
-    return base.join(agg, ["symbol", "deal_start", "deal_exit"], "left")
+    base = deals.select(*by, "symbol", "deal_start", "deal_exit")
+    return base.join(agg, [*by, "symbol", "deal_start", "deal_exit"], "left")
 
 
-def screener_deal_metrics(deals: DataFrame, legs: DataFrame, p: ReconcileParams = DEFAULT) -> DataFrame:
+def screener_deal_metrics(
+    deals: DataFrame, legs: DataFrame, p: ReconcileParams = DEFAULT, by: Sequence[str] = ()
+) -> DataFrame:
     """Per deal: fill count, profit, drawdown, link and close price of the legs entered within it.
 
     All five are NULL for a deal with no such leg.
     """
-    return _screener_aggregates(deals, legs, p).select(
+    return _screener_aggregates(deals, legs, p, by).select(
+        *by,
         "symbol",
         "deal_start",
         "deal_exit",
@@ -358,10 +415,12 @@ def _flat_costs(legs_col, p: ReconcileParams) -> list:
     ]
 
 
-def flat_cost_model(deals: DataFrame, legs: DataFrame, p: ReconcileParams = DEFAULT) -> DataFrame:
+def flat_cost_model(
+    deals: DataFrame, legs: DataFrame, p: ReconcileParams = DEFAULT, by: Sequence[str] = ()
+) -> DataFrame:
     """Per deal: volume = legs entered within it (at least 1) times the notional, and its costs."""
-    agg = _screener_aggregates(deals, legs, p)
-    return agg.select("symbol", "deal_start", "deal_exit", *_flat_costs(F.col("_legs"), p))
+    agg = _screener_aggregates(deals, legs, p, by)
+    return agg.select(*by, "symbol", "deal_start", "deal_exit", *_flat_costs(F.col("_legs"), p))
 
 
 def explode_entry_prices(legs: DataFrame) -> DataFrame:
@@ -371,14 +430,16 @@ def explode_entry_prices(legs: DataFrame) -> DataFrame:
     )
 
 
-def entry_price_stats(deals: DataFrame, legs: DataFrame, p: ReconcileParams = DEFAULT) -> DataFrame:
+def entry_price_stats(
+    deals: DataFrame, legs: DataFrame, p: ReconcileParams = DEFAULT, by: Sequence[str] = ()
+) -> DataFrame:
     """Per deal: lowest and mean of every price written by legs entered within it.
 
     Only legs that fall in a deal are parsed. A deal with no price has no row.
     """
-    pairs = _deal_leg_pairs(deals, legs.filter(F.col("entry_price").isNotNull()), p)
-    prices = pairs.select(*_deal_key(pairs), F.explode(entry_price_values("l_entry_price")).alias("_price"))
-    return prices.groupBy("symbol", "deal_start", "deal_exit").agg(
+    pairs = _deal_leg_pairs(deals, legs.filter(F.col("entry_price").isNotNull()), p, by)
+    prices = pairs.select(*_deal_key(by), F.explode(entry_price_values("l_entry_price")).alias("_price"))
+    return prices.groupBy(*by, "symbol", "deal_start", "deal_exit").agg(
         F.min("_price").alias("scr_first_entry_price"),
         F.avg("_price").alias("scr_avg_entry_price"),
     )
@@ -393,18 +454,22 @@ def min_sell_order_price(ledger: DataFrame, side: str = DEFAULT.side) -> DataFra
     return ledger.select("id", min_side_price("orders", side).alias("min_sell_price"))
 
 
-def ledger_deal_metrics(matches: DataFrame, trades: DataFrame, p: ReconcileParams = DEFAULT) -> DataFrame:
+def ledger_deal_metrics(
+    matches: DataFrame, trades: DataFrame, p: ReconcileParams = DEFAULT, by: Sequence[str] = ()
+) -> DataFrame:
     """Per matched trade interval: sums (times the deals won) and maxima over trades opened in it.
 
     ``matches`` is :func:`nearest_match`; ``trades`` is :func:`ledger_deals`
     built with the metric columns. The order JSON is parsed only for trades
-    that fall in an interval.
+    that fall in an interval. With key columns ``by``, intervals and trades
+    meet only within a key.
     """
     won = (
         matches.filter(F.col("id").isNotNull())
-        .groupBy("symbol", "open_msk", "close_msk")
+        .groupBy(*by, "symbol", "open_msk", "close_msk")
         .agg(F.count("*").alias("m"))
         .select(
+            *_prefixed("i_", by),
             F.col("symbol").alias("i_symbol"),
             F.col("open_msk").alias("i_open"),
             F.col("close_msk").alias("i_close"),
@@ -412,21 +477,26 @@ def ledger_deal_metrics(matches: DataFrame, trades: DataFrame, p: ReconcileParam
         )
     )
     pts = trades.select(
-        F.col("symbol").alias("p_symbol"), F.col("open_msk").alias("p_open"), "avg_price_entry", "orders", *_METRIC_INPUTS
+        *_prefixed("p_", by),
+        F.col("symbol").alias("p_symbol"),
+        F.col("open_msk").alias("p_open"),
+        "avg_price_entry",
+        "orders",
+        *_METRIC_INPUTS,
     )
     pairs = interval_pairs(
         pts,
         won,
-        point_key="p_symbol",
+        point_key=[*("p_" + c for c in by), "p_symbol"],
         point_time="p_open",
-        interval_key="i_symbol",
+        interval_key=[*("i_" + c for c in by), "i_symbol"],
         start=F.col("i_open"),
         end=F.col("i_close"),
         bin_width=p.bin_width,
     )
     priced = pairs.withColumn("_first", min_side_price("orders", p.side))
     m = F.first("m")
-    agg = priced.groupBy("i_symbol", "i_open", "i_close").agg(
+    agg = priced.groupBy(*("i_" + c for c in by), "i_symbol", "i_open", "i_close").agg(
         F.sum(F.col("qty") * F.col("avg_price_exit")).alias("_vol"),
         F.sum("realized_pnl").alias("_pnl"),
         F.sum("commission").alias("_com"),
@@ -442,6 +512,7 @@ def ledger_deal_metrics(matches: DataFrame, trades: DataFrame, p: ReconcileParam
         m.alias("m"),
     )
     return agg.select(
+        *_unprefixed("i_", by),
         F.col("i_symbol").alias("symbol"),
         F.col("i_open").alias("open_msk"),
         F.col("i_close").alias("close_msk"),
@@ -483,6 +554,9 @@ class ReconcileParts:
     recomputed by every branch. :meth:`release` frees persisted copies.
     """
 
+    # Key columns of every piece; empty for the reconciliation of one model.
+    by: tuple[str, ...] = ()
+
     def __init__(
         self,
         ledger: DataFrame,
@@ -559,23 +633,23 @@ class ReconcileParts:
 
     @cached_property
     def candidates(self) -> DataFrame:
-        return candidate_matches(self.clipped_deals, self.clipped_trades, self.p)
+        return candidate_matches(self.clipped_deals, self.clipped_trades, self.p, self.by)
 
     @cached_property
     def matches(self) -> DataFrame:
-        return self._keep(nearest_match(self.candidates))
+        return self._keep(nearest_match(self.candidates, self.by))
 
     @cached_property
     def screener_side(self) -> DataFrame:
-        return _screener_aggregates(self.clipped_deals, self.legs, self.p)
+        return _screener_aggregates(self.clipped_deals, self.legs, self.p, self.by)
 
     @cached_property
     def entry_prices(self) -> DataFrame:
-        return entry_price_stats(self.clipped_deals, self.legs, self.p)
+        return entry_price_stats(self.clipped_deals, self.legs, self.p, self.by)
 
     @cached_property
     def ledger_side(self) -> DataFrame:
-        return ledger_deal_metrics(self.matches, self.trades_with_metrics, self.p)
+        return ledger_deal_metrics(self.matches, self.trades_with_metrics, self.p, self.by)
 
     def report(self, sort: bool = True) -> DataFrame:
         """The 28-column report sorted by symbol and deal start (NULLs last).
@@ -587,32 +661,17 @@ class ReconcileParts:
         s = self.screener_side.alias("s")
         t = self.ledger_side.alias("t")
         e = self.entry_prices.alias("e")
+        deal_key = [*self.by, "symbol", "deal_start", "deal_exit"]
+        trade_key = [*self.by, "symbol", "open_msk", "close_msk"]
         joined = (
-            d.join(
-                s,
-                (F.col("d.symbol") == F.col("s.symbol"))
-                & (F.col("d.deal_start") == F.col("s.deal_start"))
-                & (F.col("d.deal_exit") == F.col("s.deal_exit")),
-                "left",
-            )
-            .join(
-                t,
-                (F.col("d.symbol") == F.col("t.symbol"))
-                & (F.col("d.open_msk") == F.col("t.open_msk"))
-                & (F.col("d.close_msk") == F.col("t.close_msk")),
-                "left",
-            )
-            .join(
-                e,
-                (F.col("d.symbol") == F.col("e.symbol"))
-                & (F.col("d.deal_start") == F.col("e.deal_start"))
-                & (F.col("d.deal_exit") == F.col("e.deal_exit")),
-                "left",
-            )
+            d.join(s, _same("d", "s", deal_key), "left")
+            .join(t, _same("d", "t", trade_key), "left")
+            .join(e, _same("d", "e", deal_key), "left")
         )
         has_deal = F.col("s.symbol").isNotNull()
         costs = _flat_costs(F.col("s._legs"), self.p)
         out = joined.select(
+            *(F.col(f"d.{c}").alias(c) for c in self.by),
             F.col("d.symbol").alias("symbol"),
             F.col("d.min_time").alias("min_time"),
             F.col("d.deal_start").alias("scr_start_time"),
@@ -645,6 +704,7 @@ class ReconcileParts:
         if not sort:
             return out
         return out.orderBy(
+            *(F.col(c).asc_nulls_last() for c in self.by),
             F.col("symbol").asc_nulls_last(),
             F.col("scr_start_time").asc_nulls_last(),
             F.col("scr_exit_time").asc_nulls_last(),
@@ -652,6 +712,112 @@ class ReconcileParts:
         )
 
 
+def _same(left: str, right: str, cols: Sequence[str]) -> Column:
+    """Equality of ``cols`` between two aliased inputs."""
+    cond = None
+    for c in cols:
+        eq = F.col(f"{left}.{c}") == F.col(f"{right}.{c}")
+        cond = eq if cond is None else cond & eq
+    return cond
+
+
+# A reference list longer than this is not a list of model codes.
+MAX_CODES = 10_000
+
+
+def code_names(ledger: DataFrame, trade_models: DataFrame, max_codes: int = MAX_CODES) -> DataFrame:
+    """``model_name, model_code``: each ledger model name with every listed code it contains.
+
+    A name belongs to every code that is a substring of it (``acct-12320-a``
+    to 1232 and to 12320), as with the single-model filter. The names are
+    found with a partial aggregate, so a busy name costs no more than a
+    quiet one; the codes are counted before they are broadcast.
+    """
+    codes = trade_models.select("model_code").where(F.col("model_code").isNotNull()).distinct()
+    n = codes.count()
+    if n > max_codes:
+        raise ValueError(f"{n} model codes listed; at most {max_codes} are reconciled in one plan")
+    names = ledger.select("model_name").where(F.col("model_name").isNotNull()).distinct()
+    return names.join(
+        F.broadcast(codes), F.col("model_name").contains(F.col("model_code").cast("string"))
+    ).select("model_name", "model_code")
+
+
+class ReconcileByCode(ReconcileParts):
+    """The reconciliation of every listed model code in one plan, keyed by ``model_code``.
+
+    Each code's rows equal :class:`ReconcileParts` run with that code as the
+    model. Instead of one plan branch and one pass over the tables per code,
+    the ledger is tagged with its codes through a broadcast name-to-code
+    table, and every grouping and join carries ``model_code`` as a key. The
+    per-code bounds and deal spans are tables of at most one row per listed
+    code (a bounded count) and are broadcast. A leg is kept once per code
+    whose bounds hold it, since each code's report reads all such legs.
+    """
+
+    by = ("model_code",)
+
+    def __init__(
+        self,
+        ledger: DataFrame,
+        legs: DataFrame,
+        trade_models: DataFrame,
+        p: ReconcileParams = DEFAULT,
+        max_codes: int = MAX_CODES,
+    ):
+        """``p`` gives every setting but the model, which is each listed code."""
+        super().__init__(ledger, legs, p)
+        self.trade_models = trade_models
+        self.max_codes = max_codes
+
+    @cached_property
+    def names(self) -> DataFrame:
+        return self._keep(code_names(self.ledger, self.trade_models, self.max_codes))
+
+    @cached_property
+    def tagged(self) -> DataFrame:
+        """Ledger rows with ``model_code``, once per code their model name holds."""
+        return self.ledger.join(broadcast_if_small(self.names), "model_name")
+
+    @cached_property
+    def bounds(self) -> DataFrame:
+        agg = self.tagged.groupBy("model_code").agg(F.min("open_time").alias("_lo"), F.max("close_time").alias("_hi"))
+        return self._keep(
+            agg.select("model_code", shift("_lo", self.p.offset).alias("lo"), shift("_hi", self.p.offset).alias("hi"))
+        )
+
+    @cached_property
+    def deals(self) -> DataFrame:
+        return self._keep(legs_to_deals(self.legs, self.bounds, self.by))
+
+    @cached_property
+    def trades(self) -> DataFrame:
+        return screener_clock(self.tagged, self.p, by=self.by)
+
+    @cached_property
+    def trades_with_metrics(self) -> DataFrame:
+        return screener_clock(self.tagged, self.p, extra=_METRIC_INPUTS, by=self.by)
+
+    @cached_property
+    def clipped_deals(self) -> DataFrame:
+        return clip_screener_deals(self.deals, self.bounds, self.by)
+
+    @cached_property
+    def span(self) -> DataFrame:
+        return self._keep(deal_span(self.clipped_deals, self.by))
+
+    @cached_property
+    def clipped_trades(self) -> DataFrame:
+        return self._keep(clip_ledger_deals(self.trades, self.clipped_deals, self.span, self.by))
+
+
+def reconciliation_by_model_code(
+    ledger: DataFrame, legs: DataFrame, trade_models: DataFrame, p: ReconcileParams = DEFAULT
+) -> DataFrame:
+    """The reconciliation report of every listed model code, ``model_code`` first."""
+    return ReconcileByCode(ledger, legs, trade_models, p).report()
+
+
 def reconciliation_report(ledger: DataFrame, legs: DataFrame, p: ReconcileParams = DEFAULT) -> DataFrame:
     """Pair each screener deal with its nearest model trade and set both sides' metrics side by side."""
     return ReconcileParts(ledger, legs, p).report()
