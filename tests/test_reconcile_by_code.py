@@ -6,7 +6,8 @@ import pytest
 
 from tests.support import assert_same_rows
 from tradeflow.config import ReconcileParams
-from tradeflow.plans.reconcile import ReconcileByCode, ReconcileParts, code_names
+from tradeflow.plans.codes import code_names
+from tradeflow.plans.reconcile import ReconcileByCode, ReconcileParts
 from tradeflow.sources import tables as src
 
 

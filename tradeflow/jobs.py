@@ -18,6 +18,7 @@ from tradeflow.plans import ledger_reports as lr
 from tradeflow.plans import quality as q
 from tradeflow.plans import reconcile as rc
 from tradeflow.plans.forecast import ForecastParts
+from tradeflow.plans.forecast import forecast_by_model_code as _forecast_by_model_code
 from tradeflow.sources import tables as src
 
 RECONCILE = ReconcileParams()
@@ -231,6 +232,11 @@ def forecast_report(spark: SparkSession, root: str) -> DataFrame:
     return _forecast(spark, root).report()
 
 
+def forecast_by_model_code(spark: SparkSession, root: str) -> DataFrame:
+    """The forecast chart of every code in ``trade_models`` in one plan, ``model_code`` first."""
+    return _forecast_by_model_code(_ledger(spark, root), _trade_models(spark, root), FORECAST)
+
+
 def forecast_backtest(spark: SparkSession, root: str) -> DataFrame:
     """The forecast replayed at every past day's close and scored against the next days."""
     return _forecast_backtest(_ledger(spark, root), FORECAST)

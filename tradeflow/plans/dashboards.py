@@ -8,13 +8,16 @@ The dashboards read two Parquet tables under one folder, each partitioned by
 
 A refresh replaces each table whole with the reports of every code listed
 in ``trade_models``, so a code whose report has become empty, or that is no
-longer listed, leaves no stale rows behind. Each table is written by one job.
-The reconciliation of all codes is one plan keyed by ``model_code``
-(:class:`tradeflow.plans.reconcile.ReconcileByCode`), so the tables are read
-once however many codes are listed. The forecast is the union of one plan
-branch per code; codes are a short reference list (its length is checked
-before it is read to the driver), and each branch's model filter reaches the
-Parquet scan.
+longer listed, leaves no stale rows behind. Each table is written by one job
+over one plan keyed by ``model_code``
+(:class:`tradeflow.plans.reconcile.ReconcileByCode`,
+:class:`tradeflow.plans.forecast.ForecastByCode`), so the plan and the number
+of passes over the tables stay the same however many codes are listed.
+
+The original chart's join of trade fields by close time
+(``ForecastParams.tie_fanout``) is kept as one plan branch per code: codes
+are a short reference list, its length checked before it is read to the
+driver.
 """
 
 from __future__ import annotations
@@ -27,8 +30,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradeflow.config import ForecastParams, ReconcileParams
-from tradeflow.plans.forecast import ForecastParts
-from tradeflow.plans.reconcile import MAX_CODES, ReconcileByCode
+from tradeflow.plans.forecast import ForecastByCode, ForecastParts
+from tradeflow.plans.codes import MAX_CODES
+from tradeflow.plans.reconcile import ReconcileByCode
 
 # Session setting naming the folder the dashboard tables live in.
 TARGET_SETTING = "tradeflow.dashboards.dir"
@@ -95,9 +99,13 @@ def refresh_dashboards(
     if not codes:
         return spark.createDataFrame([], "dashboard string, model_code bigint, rows bigint")
     rec = ReconcileByCode(ledger, legs, trade_models, reconcile).report(sort=False)
-    fc = _tagged(
-        [ForecastParts(ledger, dataclasses.replace(forecast, model=str(c))).report(sort=False) for c in codes], codes
-    )
+    if forecast.tie_fanout:
+        fc = _tagged(
+            [ForecastParts(ledger, dataclasses.replace(forecast, model=str(c))).report(sort=False) for c in codes],
+            codes,
+        )
+    else:
+        fc = ForecastByCode(ledger, trade_models, forecast).report(sort=False)
     _replace(rec, os.path.join(target, "reconciliation"))
     _replace(fc, os.path.join(target, "forecast"))
     return dashboard_contents(spark, target)

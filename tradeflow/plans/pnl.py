@@ -12,6 +12,8 @@ stored forecast-marker rows, in a single distributed pass.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -39,7 +41,7 @@ def select_trades(ledger: DataFrame, p: ForecastParams = DEFAULT) -> DataFrame:
     )
 
 
-def trade_curve(trades: DataFrame, p: ForecastParams = DEFAULT) -> DataFrame:
+def trade_curve(trades: DataFrame, p: ForecastParams = DEFAULT, by: Sequence[str] = ()) -> DataFrame:
     """Both cumulative curves of the selected trades, in (close_time, id) order.
 
     Columns: ``id, close_time, net_profit, kept, cum_pnl, t, cum_kept``.
@@ -47,9 +49,11 @@ def trade_curve(trades: DataFrame, p: ForecastParams = DEFAULT) -> DataFrame:
     false for marker rows, and on kept rows ``t`` is the 1-based ordinal and
     ``cum_kept`` the scaled running profit among kept rows only (both NULL on
     marker rows). Running sums are NULL until the first non-NULL profit.
+    With key columns ``by`` (placed first), each key has its own curves.
     """
     kept = F.col("category_name") != F.lit(p.marker)
     narrow = trades.select(
+        *by,
         "id",
         "close_time",
         "net_profit",
@@ -61,10 +65,12 @@ def trade_curve(trades: DataFrame, p: ForecastParams = DEFAULT) -> DataFrame:
     curve = running_totals(
         narrow,
         [asc("close_time"), asc("id")],
+        partition_by=list(by),
         sums={"cum_pnl": "_scaled", "_t": "_one", "_cum_kept": "_scaled_kept"},
         ordinal=None,
     )
     return curve.select(
+        *by,
         "id",
         "close_time",
         "net_profit",

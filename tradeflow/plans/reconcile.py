@@ -34,8 +34,9 @@ from pyspark.sql import functions as F
 from tradeflow.config import ReconcileParams
 from tradeflow.functions.prices import entry_price_values, min_side_price
 from tradeflow.functions.timecols import ntz_literal, seconds_between, shift
-from tradeflow.operators.ordered import broadcast_if_small, materialize
+from tradeflow.operators.ordered import materialize
 from tradeflow.operators.intervals import interval_pairs
+from tradeflow.plans.codes import MAX_CODES, code_names, tag_codes
 
 DEFAULT = ReconcileParams()
 
@@ -721,28 +722,6 @@ def _same(left: str, right: str, cols: Sequence[str]) -> Column:
     return cond
 
 
-# A reference list longer than this is not a list of model codes.
-MAX_CODES = 10_000
-
-
-def code_names(ledger: DataFrame, trade_models: DataFrame, max_codes: int = MAX_CODES) -> DataFrame:
-    """``model_name, model_code``: each ledger model name with every listed code it contains.
-
-    A name belongs to every code that is a substring of it (``acct-12320-a``
-    to 1232 and to 12320), as with the single-model filter. The names are
-    found with a partial aggregate, so a busy name costs no more than a
-    quiet one; the codes are counted before they are broadcast.
-    """
-    codes = trade_models.select("model_code").where(F.col("model_code").isNotNull()).distinct()
-    n = codes.count()
-    if n > max_codes:
-        raise ValueError(f"{n} model codes listed; at most {max_codes} are reconciled in one plan")
-    names = ledger.select("model_name").where(F.col("model_name").isNotNull()).distinct()
-    return names.join(
-        F.broadcast(codes), F.col("model_name").contains(F.col("model_code").cast("string"))
-    ).select("model_name", "model_code")
-
-
 class ReconcileByCode(ReconcileParts):
     """The reconciliation of every listed model code in one plan, keyed by ``model_code``.
 
@@ -777,7 +756,7 @@ class ReconcileByCode(ReconcileParts):
     @cached_property
     def tagged(self) -> DataFrame:
         """Ledger rows with ``model_code``, once per code their model name holds."""
-        return self.ledger.join(broadcast_if_small(self.names), "model_name")
+        return tag_codes(self.ledger, self.names)
 
     @cached_property
     def bounds(self) -> DataFrame:
