@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tradeflow.config import ForecastParams, ReconcileParams
 from tradeflow.plans import dashboards as dash
+from tradeflow.plans import backtest as bt
 from tradeflow.plans.backtest import forecast_backtest as _forecast_backtest
 from tradeflow.plans import ledger_reports as lr
 from tradeflow.plans import quality as q
@@ -242,6 +243,16 @@ def forecast_backtest(spark: SparkSession, root: str) -> DataFrame:
     return _forecast_backtest(_ledger(spark, root), FORECAST)
 
 
+def forecast_backtest_by_model_code(spark: SparkSession, root: str) -> DataFrame:
+    """The forecast backtest of every code in ``trade_models`` in one plan, ``model_code`` first."""
+    return bt.backtest_by_model_code(_ledger(spark, root), _trade_models(spark, root), FORECAST)
+
+
+def forecast_coverage_by_model_code(spark: SparkSession, root: str) -> DataFrame:
+    """Per listed code: share of complete backtest cutoffs inside each fan band, and the mean error."""
+    return bt.forecast_coverage_by_model_code(_ledger(spark, root), _trade_models(spark, root), FORECAST)
+
+
 # Dashboards --------------------------------------------------------------
 
 

@@ -26,13 +26,17 @@ running total that places each forecast end among the trades.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradeflow.config import ForecastParams
 from tradeflow.functions.timecols import micros
-from tradeflow.operators.ordered import asc, running_totals
+from tradeflow.operators.ordered import asc, materialize, running_totals
 from tradeflow.plans import pnl
+from tradeflow.plans.codes import MAX_CODES, code_names, tag_codes
+from tradeflow.plans.ledger_reports import selected_for_curves
 
 DEFAULT = ForecastParams()
 
@@ -59,15 +63,27 @@ def forecast_backtest(ledger: DataFrame, p: ForecastParams = DEFAULT, sketch_k:
     ``within_pLL_pHH`` flag per band and ``complete`` (the ledger reaches
     ``horizon_end``, so the realised value is final).
     """
+    return backtest_rows(pnl.select_trades(ledger, p), p, sketch_k)
+
+
+def backtest_rows(
+    selected: DataFrame, p: ForecastParams = DEFAULT, sketch_k: int = SKETCH_K, by: Sequence[str] = ()
+) -> DataFrame:
+    """The rows of :func:`forecast_backtest` over already selected trades.
+
+    With key columns ``by`` (placed first), each key is replayed on its own
+    trades, as if it were the only model.
+    """
+    by = list(by)
     scale = F.lit(p.scale)
-    trades = pnl.select_trades(ledger, p).select(
-        "id", "close_time", "net_profit", (F.col("net_profit") * scale).alias("_scaled")
+    trades = selected.select(
+        *by, "id", "close_time", "net_profit", (F.col("net_profit") * scale).alias("_scaled")
     )
     curve = running_totals(
-        trades, [asc("close_time"), asc("id")], sums={"cum_pnl": "_scaled"}, ordinal="ordinal"
+        trades, [asc("close_time"), asc("id")], partition_by=by, sums={"cum_pnl": "_scaled"}, ordinal="ordinal"
     )
 
-    days = trades.groupBy(F.to_date("close_time").alias("cutoff_date")).agg(
+    days = trades.groupBy(*by, F.to_date("close_time").alias("cutoff_date")).agg(
         F.count("*").alias("_n"),
         F.count("net_profit").alias("_k"),
         F.sum("net_profit").alias("_s"),
@@ -76,9 +92,11 @@ def forecast_backtest(ledger: DataFrame, p: ForecastParams = DEFAULT, sketch_k:
         F.max("close_time").alias("_last"),
         F.kll_sketch_agg_double("net_profit", sketch_k).alias("_sketch"),
     )
-    # One row per calendar day with trades: the window runs in one task by design.
-    upto = Window.orderBy("cutoff_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # One row per calendar day with trades (and key): without keys the window
+    # runs in one task by design, with keys in one task per key.
+    upto = Window.partitionBy(*by).orderBy("cutoff_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     running = days.select(
+        *by,
         "cutoff_date",
         F.sum("_n").over(upto).alias("trades"),
         F.sum("_k").over(upto).alias("_k"),
@@ -97,6 +115,7 @@ def forecast_backtest(ledger: DataFrame, p: ForecastParams = DEFAULT, sketch_k:
     horizon_us = p.horizon_days * micros_per_day()
     cutoffs = (
         running.select(
+            *by,
             "cutoff_date",
             "trades",
             "last_close_time",
@@ -112,9 +131,10 @@ def forecast_backtest(ledger: DataFrame, p: ForecastParams = DEFAULT, sketch_k:
         )
     )
 
-    offsets = _recent_offsets(curve, cutoffs, p)
-    realised = _realised(curve, cutoffs)
-    last_close = curve.agg(F.max("close_time").alias("_end"))
+    offsets = _recent_offsets(curve, cutoffs, p, by)
+    realised = _realised(curve, cutoffs, by)
+    # One row, or one per key (a bounded list of keys), so it is broadcast.
+    last_close = F.broadcast(curve.groupBy(*by).agg(F.max("close_time").alias("_end")))
 
     fan_step = F.col("steps") - 1
     paths = [
@@ -124,11 +144,11 @@ def forecast_backtest(ledger: DataFrame, p: ForecastParams = DEFAULT, sketch_k:
         ).alias(pnl.path_name(q))
         for q in p.quantiles
     ]
+    at_cutoff = cutoffs.join(offsets, [*by, "cutoff_date"], "left").join(realised, [*by, "cutoff_date"], "left")
     scored = (
-        cutoffs.join(offsets, "cutoff_date", "left")
-        .join(realised, "cutoff_date", "left")
-        .crossJoin(F.broadcast(last_close))
+        (at_cutoff.join(last_close, by) if by else at_cutoff.crossJoin(last_close))
         .select(
+            *by,
             "cutoff_date",
             "trades",
             "last_close_time",
@@ -173,7 +193,7 @@ def _ordinal_bin(ordinal: F.Column, width: int) -> F.Column:
     return F.floor((ordinal - 1) / F.lit(width)).cast("long")
 
 
-def _recent_offsets(curve: DataFrame, cutoffs: DataFrame, p: ForecastParams) -> DataFrame:
+def _recent_offsets(curve: DataFrame, cutoffs: DataFrame, p: ForecastParams, by: Sequence[str] = ()) -> DataFrame:
     """Per cutoff: standardised quantile offsets over its latest ``recent_n`` trades.
 
     The trades up to a cutoff are ordinals 1..trades, so its recent trades
@@ -182,21 +202,22 @@ def _recent_offsets(curve: DataFrame, cutoffs: DataFrame, p: ForecastParams) ->
     cutoff sees at most ``2 * recent_n`` rows and no group grows with the data.
     """
     n = p.recent_n
-    rows = curve.select("ordinal", "net_profit", _ordinal_bin(F.col("ordinal"), n).alias("_bin"))
+    rows = curve.select(*by, "ordinal", "net_profit", _ordinal_bin(F.col("ordinal"), n).alias("_bin"))
     last_bin = _ordinal_bin(F.col("_upto"), n)
-    asked = cutoffs.select("cutoff_date", F.col("trades").alias("_upto")).withColumn(
+    asked = cutoffs.select(*by, "cutoff_date", F.col("trades").alias("_upto")).withColumn(
         "_bin", F.explode(F.array(last_bin - 1, last_bin))
     )
-    pairs = rows.join(asked, "_bin").filter(
+    pairs = rows.join(asked, [*by, "_bin"]).filter(
         (F.col("ordinal") <= F.col("_upto")) & (F.col("ordinal") > F.col("_upto") - F.lit(n))
     )
     qs = [0.5] + list(p.quantiles)
-    stats = pairs.groupBy("cutoff_date").agg(
+    stats = pairs.groupBy(*by, "cutoff_date").agg(
         F.percentile("net_profit", F.array(*[F.lit(q) for q in qs])).alias("_ps"),
         F.stddev_samp("net_profit").alias("_sd"),
     )
     sd = F.when(F.col("_sd") != 0, F.col("_sd"))
     return stats.select(
+        *by,
         "cutoff_date",
         *[
             F.try_divide(F.col("_ps")[i + 1] - F.col("_ps")[0], sd).alias(pnl.offset_name(q))
@@ -205,7 +226,7 @@ def _recent_offsets(curve: DataFrame, cutoffs: DataFrame, p: ForecastParams) ->
     )
 
 
-def _realised(curve: DataFrame, cutoffs: DataFrame) -> DataFrame:
+def _realised(curve: DataFrame, cutoffs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per cutoff: cumulative profit of the last trade closed at or before ``horizon_end``.
 
     Trades and forecast ends are put in one order (time, trades before ends
@@ -213,6 +234,7 @@ def _realised(curve: DataFrame, cutoffs: DataFrame) -> DataFrame:
     the trade it asks for, which is then an equi-join away.
     """
     trade_rows = curve.select(
+        *by,
         F.col("close_time").alias("_time"),
         F.lit(0).alias("_kind"),
         F.col("id").alias("_id"),
@@ -220,6 +242,7 @@ def _realised(curve: DataFrame, cutoffs: DataFrame) -> DataFrame:
         F.lit(1).alias("_one"),
     )
     end_rows = cutoffs.select(
+        *by,
         F.col("horizon_end").alias("_time"),
         F.lit(1).alias("_kind"),
         F.lit(None).cast("long").alias("_id"),
@@ -229,19 +252,64 @@ def _realised(curve: DataFrame, cutoffs: DataFrame) -> DataFrame:
     placed = running_totals(
         trade_rows.unionByName(end_rows),
         [asc("_time"), asc("_kind"), asc("_id"), asc("cutoff_date")],
+        partition_by=list(by),
         sums={"_before": "_one"},
         ordinal=None,
     ).filter(F.col("_kind") == 1)
-    at = curve.select(F.col("ordinal").alias("_before"), F.col("cum_pnl").alias("realised_cum_pnl"))
-    found = placed.join(at, "_before", "left")
-    upto = cutoffs.select("cutoff_date", "trades")
-    return found.join(upto, "cutoff_date").select(
+    at = curve.select(*by, F.col("ordinal").alias("_before"), F.col("cum_pnl").alias("realised_cum_pnl"))
+    found = placed.join(at, [*by, "_before"], "left")
+    upto = cutoffs.select(*by, "cutoff_date", "trades")
+    return found.join(upto, [*by, "cutoff_date"]).select(
+        *by,
         "cutoff_date",
         "realised_cum_pnl",
         (F.col("_before") - F.col("trades")).alias("realised_trades"),
     )
 
 
+def backtest_by_model_code(
+    ledger: DataFrame,
+    trade_models: DataFrame,
+    p: ForecastParams = DEFAULT,
+    sketch_k: int = SKETCH_K,
+    max_codes: int = MAX_CODES,
+) -> DataFrame:
+    """:func:`forecast_backtest` of every listed model code in one plan, ``model_code`` first.
+
+    ``p`` gives every setting but the model. Each code's rows equal the
+    backtest run with that code as the model.
+    """
+    names = materialize(code_names(ledger, trade_models, max_codes))
+    return backtest_rows(tag_codes(selected_for_curves(ledger, p), names), p, sketch_k, by=["model_code"])
+
+
+def forecast_coverage_by_model_code(
+    ledger: DataFrame, trade_models: DataFrame, p: ForecastParams = DEFAULT, sketch_k: int = SKETCH_K
+) -> DataFrame:
+    """Per listed model code: how often the backtested fan held the profit that followed.
+
+    Only complete cutoffs count (the ledger reaches the forecast's end).
+    Columns: ``model_code``, ``cutoffs`` (complete cutoffs), ``scored``
+    (those with a realised value and a full fan), ``mean_abs_error`` of the
+    centre line, and per band ``share_within_pLL_pHH``, the share of scored
+    cutoffs whose realised profit lay inside the band. A code with no
+    complete cutoff has no row.
+    """
+    rows = backtest_by_model_code(ledger, trade_models, p, sketch_k).filter(F.col("complete"))
+    bands = [_band_name(lo, hi) for lo, hi in BANDS if lo in p.quantiles and hi in p.quantiles]
+    full = None
+    for b in bands:
+        full = F.col(b).isNotNull() if full is None else full & F.col(b).isNotNull()
+    full = full if full is not None else F.lit(True)
+    scored = F.col("realised_cum_pnl").isNotNull() & full
+    return rows.groupBy("model_code").agg(
+        F.count("*").alias("cutoffs"),
+        F.count(F.when(scored, 1)).alias("scored"),
+        F.avg(F.abs("error")).alias("mean_abs_error"),
+        *[F.avg(F.when(scored, F.col(b).cast("double"))).alias("share_" + b) for b in bands],
+    )
+
+
 def micros_per_day() -> int:
     import datetime as dt
 
