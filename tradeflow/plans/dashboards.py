@@ -91,7 +91,9 @@ def refresh_dashboards(
     ``reconcile`` and ``forecast`` give every setting but the model, which
     is each listed code in turn. The result has one row per dashboard and
     code present in the tables: ``dashboard``, ``model_code``, ``rows``.
-    The tables' rows are not sorted; the dashboards order them. With no
+    It is a snapshot taken right after the write (at most two rows per
+    listed code), so a later refresh replacing the files does not change
+    it. The tables' rows are not sorted; the dashboards order them. With no
     code listed the tables are left as they are.
     """
     spark = ledger.sparkSession
@@ -108,7 +110,8 @@ def refresh_dashboards(
         fc = ForecastByCode(ledger, trade_models, forecast).report(sort=False)
     _replace(rec, os.path.join(target, "reconciliation"))
     _replace(fc, os.path.join(target, "forecast"))
-    return dashboard_contents(spark, target)
+    written = dashboard_contents(spark, target).collect()
+    return spark.createDataFrame(written, "dashboard string, model_code bigint, rows bigint")
 
 
 def dashboard_contents(spark: SparkSession, target: str) -> DataFrame:
