@@ -783,7 +783,8 @@ class ReconcileByCode(ReconcileParts):
 
     @cached_property
     def span(self) -> DataFrame:
-        return self._keep(deal_span(self.clipped_deals, self.by))
+        # Read once, by the clipped trades, which are materialised.
+        return deal_span(self.clipped_deals, self.by)
 
     @cached_property
     def clipped_trades(self) -> DataFrame:
