@@ -7,7 +7,7 @@ import pytest
 from tests.support import assert_same_rows
 from tradeflow.config import ReconcileParams
 from tradeflow.plans.codes import code_names
-from tradeflow.plans.reconcile import ReconcileByCode, ReconcileParts
+from tradeflow.plans.reconcile import ReconcileByCode, ReconcileParts, reconciliation_summary
 from tradeflow.sources import tables as src
 
 
@@ -81,3 +81,42 @@ def test_too_many_codes_is_refused(spark):
     ledger = _ledger_rows(spark, [dict(id=1, model_name="m-1")])
     with pytest.raises(ValueError):
         code_names(ledger, models, max_codes=10)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_summary_counts_the_keyed_report(spark, tables, scale):
+    root = tables(scale)
+    ledger = src.read_ledger(spark, src.table_path(root, "ledger_trades"))
+    legs = src.read_legs(spark, src.table_path(root, "screener_legs"))
+    models = src.read_trade_models(spark, src.table_path(root, "trade_models"))
+    report = ReconcileByCode(ledger, legs, models).report(sort=False)
+    expected = {}
+    for r in report.collect():
+        e = expected.setdefault((r.model_code, r.symbol), dict(deals=0, matched=0, lonely=0, gaps=[], pnl=[], mpnl=[]))
+        if r.scr_start_time is None:
+            e["lonely"] += 1
+            continue
+        e["deals"] += 1
+        if r.scr_pnl is not None:
+            e["pnl"].append(r.scr_pnl)
+        if r.tmm_start_time is not None:
+            e["matched"] += 1
+            e["gaps"].append(abs((r.tmm_start_time - r.scr_start_time).total_seconds()))
+            if r.scr_pnl is not None:
+                e["mpnl"].append(r.scr_pnl)
+    got = {(r.model_code, r.symbol): r for r in reconciliation_summary(report).collect()}
+    assert set(got) == set(expected)
+    for k, e in expected.items():
+        g = got[k]
+        assert (g.deals, g.matched, g.unmatched_trades) == (e["deals"], e["matched"], e["lonely"])
+        assert g.match_share == (e["matched"] / e["deals"] if e["deals"] else None)
+        if e["gaps"]:
+            assert g.mean_gap_sec == pytest.approx(sum(e["gaps"]) / len(e["gaps"]))
+            assert g.max_gap_sec == pytest.approx(max(e["gaps"]))
+        else:
+            assert g.mean_gap_sec is None and g.max_gap_sec is None
+        for col, vals in (("scr_pnl", e["pnl"]), ("scr_pnl_matched", e["mpnl"])):
+            want = sum(vals) if vals else None
+            assert (getattr(g, col) is None) == (want is None)
+            if want is not None:
+                assert getattr(g, col) == pytest.approx(want)

@@ -141,6 +141,13 @@ def reconciliation_by_model_code(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def reconciliation_summary_by_model_code(spark: SparkSession, root: str) -> DataFrame:
+    """Per listed code and symbol: how many screener deals the ledger explains, and how closely."""
+    return rc.reconciliation_summary_by_model_code(
+        _ledger(spark, root), _legs(spark, root), _trade_models(spark, root), RECONCILE
+    )
+
+
 # Profit and loss, forecast ---------------------------------------------
 
 

@@ -798,6 +798,52 @@ def reconciliation_by_model_code(
     return ReconcileByCode(ledger, legs, trade_models, p).report()
 
 
+def reconciliation_summary(report: DataFrame, by: Sequence[str] = ("model_code",)) -> DataFrame:
+    """Per key and symbol: how much of the screener the ledger explains.
+
+    ``report`` is the keyed reconciliation (``by`` columns first, then the
+    report's columns, unsorted). Columns: ``deals`` (screener deals),
+    ``matched`` (deals paired with a trade), ``unmatched_trades`` (rows of
+    the symbol's surviving unpaired trade), ``match_share`` (matched / deals,
+    NULL without deals), ``mean_gap_sec`` and ``max_gap_sec`` (absolute
+    seconds between deal start and trade open over matched deals),
+    ``scr_pnl`` (screener profit of all deals) and ``scr_pnl_matched`` (of
+    matched deals). One aggregate, partial in each task.
+    """
+    deal = F.col("scr_start_time").isNotNull()
+    matched = deal & F.col("tmm_start_time").isNotNull()
+    gap = F.abs(seconds_between("scr_start_time", "tmm_start_time"))
+    agg = report.groupBy(*by, "symbol").agg(
+        F.count(F.when(deal, 1)).alias("deals"),
+        F.count(F.when(matched, 1)).alias("matched"),
+        F.count(F.when(~deal, 1)).alias("unmatched_trades"),
+        F.avg(F.when(matched, gap)).alias("mean_gap_sec"),
+        F.max(F.when(matched, gap)).alias("max_gap_sec"),
+        F.sum(F.when(deal, F.col("scr_pnl"))).alias("scr_pnl"),
+        F.sum(F.when(matched, F.col("scr_pnl"))).alias("scr_pnl_matched"),
+    )
+    share = F.try_divide(F.col("matched").cast("double"), F.when(F.col("deals") > 0, F.col("deals")).cast("double"))
+    return agg.select(
+        *by,
+        "symbol",
+        "deals",
+        "matched",
+        "unmatched_trades",
+        share.alias("match_share"),
+        "mean_gap_sec",
+        "max_gap_sec",
+        "scr_pnl",
+        "scr_pnl_matched",
+    )
+
+
+def reconciliation_summary_by_model_code(
+    ledger: DataFrame, legs: DataFrame, trade_models: DataFrame, p: ReconcileParams = DEFAULT
+) -> DataFrame:
+    """Per listed model code and symbol: deals, matched share, start-time gaps and screener profit."""
+    return reconciliation_summary(ReconcileByCode(ledger, legs, trade_models, p).report(sort=False))
+
+
 def reconciliation_report(ledger: DataFrame, legs: DataFrame, p: ReconcileParams = DEFAULT) -> DataFrame:
     """Pair each screener deal with its nearest model trade and set both sides' metrics side by side."""
     return ReconcileParts(ledger, legs, p).report()
