@@ -765,9 +765,19 @@ class ReconcileByCode(ReconcileParts):
             agg.select("model_code", shift("_lo", self.p.offset).alias("lo"), shift("_hi", self.p.offset).alias("hi"))
         )
 
+    @cached_property
+    def bound_values(self) -> tuple:
+        """``(lo, hi)`` over all codes, read once: every code's legs lie inside them."""
+        row = self.bounds.agg(F.min("lo").alias("lo"), F.max("hi").alias("hi")).first()
+        return (row.lo, row.hi)
+
     @cached_property
     def deals(self) -> DataFrame:
-        return self._keep(legs_to_deals(self.legs, self.bounds, self.by))
+        # The union of the codes' bounds reaches the Parquet scan as literals;
+        # each code's own bounds are applied by the join.
+        lo, hi = (ntz_literal(v) for v in self.bound_values)
+        within = self.legs.filter((F.col("close_time") >= lo) & (F.col("entry_time") <= hi))
+        return self._keep(legs_to_deals(within, self.bounds, self.by))
 
     @cached_property
     def trades(self) -> DataFrame:
@@ -783,12 +793,28 @@ class ReconcileByCode(ReconcileParts):
 
     @cached_property
     def span(self) -> DataFrame:
-        # Read once, by the clipped trades, which are materialised.
+        # At most one row per code; its union is read once, and the table is
+        # joined once, by the clipped trades, which are materialised.
         return deal_span(self.clipped_deals, self.by)
 
+    @cached_property
+    def span_values(self) -> tuple:
+        """Earliest deal start and latest deal exit over all codes, read once."""
+        row = self.span.agg(F.min("_s").alias("_s"), F.max("_e").alias("_e")).first()
+        return (row["_s"], row["_e"])
+
     @cached_property
     def clipped_trades(self) -> DataFrame:
-        return self._keep(clip_ledger_deals(self.trades, self.clipped_deals, self.span, self.by))
+        # The union of the codes' spans, on the unshifted times, reaches the
+        # Parquet scan; each code's own span is applied by the join.
+        s, e = self.span_values
+        off = self.p.offset
+        early = self.ledger.filter(
+            (F.col("open_time") <= ntz_literal(None if e is None else e - off))
+            & (F.col("close_time") >= ntz_literal(None if s is None else s - off))
+        )
+        trades = screener_clock(tag_codes(early, self.names), self.p, by=self.by)
+        return self._keep(clip_ledger_deals(trades, self.clipped_deals, self.span, self.by))
 
 
 def reconciliation_by_model_code(
