@@ -17,6 +17,7 @@ all selected trades and widen linearly; step 1 repeats the last profit.
 from __future__ import annotations
 
 from functools import cached_property
+from types import SimpleNamespace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -118,9 +119,14 @@ class ForecastParts:
     def endpoints(self) -> DataFrame:
         return pnl.curve_endpoints(self.indexed)
 
+    @cached_property
+    def ends(self) -> DataFrame:
+        """The curve's end points without its median, which the chart does not draw."""
+        return pnl.curve_ends(self.indexed)
+
     @cached_property
     def chord(self) -> DataFrame:
-        return pnl.chord_slope(self.endpoints)
+        return pnl.chord_slope(self.ends)
 
     @cached_property
     def slope(self) -> DataFrame:
@@ -130,16 +136,24 @@ class ForecastParts:
     def values(self) -> dict:
         """Every one-row statistic of the chart, read in one job.
 
-        ``b``, ``k``, ``first_pnl``, ``median``, ``stddev`` and the offsets
-        ``zNN``. Drawing the lines with these as literals keeps each
+        ``b``, ``k``, ``first_pnl``, ``median``, ``stddev``, the offsets
+        ``zNN``, the last point (``last_close_time``, ``last_cum_pnl``), the
+        grid (``steps``, ``step_us``) and ``last_chord``, the chord's value
+        at the latest trade. The last point and grid are NULL without
+        trades. Drawing the lines with these as literals keeps each
         statistic's plan out of every branch of the chart.
         """
+        latest = self.curve.agg(F.max(F.struct("close_time", "id", "t")).alias("_last"))
         row = (
             self.slope.select("b")
             .crossJoin(self.chord.select("k"))
-            .crossJoin(self.endpoints.select("first_pnl"))
+            .crossJoin(self.ends.select("first_pnl"))
             .crossJoin(self.stats.select("median", "stddev"))
             .crossJoin(self.offsets)
+            .crossJoin(latest)
+            .join(self._step_row, how="left")
+            .withColumn("last_chord", F.col("_last.t") * F.col("k") + F.col("first_pnl"))
+            .drop("_last")
         ).first()
         return row.asDict()
 
@@ -167,25 +181,32 @@ class ForecastParts:
         return latest.select(F.col("cum_median_cum_pnl").alias("last_chord"))
 
     @cached_property
-    def steps(self) -> DataFrame:
-        """One row (none without trades): step count and step length in microseconds.
-
-        The rate is rounded as an exact decimal with 10 places, halves up, so
-        3 trades over 2 days give 5 steps and 5 over 6 days give 2.
-        """
+    def _step_row(self) -> DataFrame:
         horizon_us = self.p.horizon_days * micros_per_day()
         rate = F.col("rate").cast("decimal(28,10)")
         n = F.coalesce(F.greatest(F.lit(1), F.round(rate * F.lit(self.p.horizon_days)).cast("int")), F.lit(1))
         return (
             self.last_point.crossJoin(self.rate)
-            .select("last_close_time", n.alias("steps"))
+            .select("last_close_time", "last_cum_pnl", n.alias("steps"))
             .withColumn("step_us", F.round(F.lit(horizon_us) / F.col("steps")).cast("long"))
         )
 
+    @cached_property
+    def steps(self) -> DataFrame:
+        """One row (none without trades): step count and step length in microseconds.
+
+        The rate is rounded as an exact decimal with 10 places, halves up, so
+        3 trades over 2 days give 5 steps and 5 over 6 days give 2.
+        """
+        return self._step_row.select("last_close_time", "steps", "step_us")
+
     @cached_property
     def step_values(self):
-        """The one row of :attr:`steps` (None without trades), read once."""
-        return self.steps.first()
+        """``last_close_time``, ``steps``, ``step_us`` from :attr:`values` (None without trades)."""
+        v = self.values
+        if v["steps"] is None:
+            return None
+        return SimpleNamespace(last_close_time=v["last_close_time"], steps=v["steps"], step_us=v["step_us"])
 
     @cached_property
     def grid(self) -> DataFrame:
@@ -210,10 +231,8 @@ class ForecastParts:
     def fan(self) -> DataFrame:
         """Predicted chart rows, one per grid step."""
         v = self.values
-        point = self.last_point.first()
-        last_cum = _number(point.last_cum_pnl if point is not None else None)
-        chord_row = self.last_chord.first()
-        last_chord = _number(chord_row.last_chord if chord_row is not None else None)
+        last_cum = _number(v["last_cum_pnl"])
+        last_chord = _number(v["last_chord"])
         scale = F.lit(self.p.scale)
         s = F.col("step")
         median, stddev = _number(v["median"]), _number(v["stddev"])

@@ -159,14 +159,19 @@ def indexed_curve(trades: DataFrame, p: ForecastParams = DEFAULT, curve: DataFra
     return curve.filter(F.col("kept")).select("id", "close_time", "t", F.col("cum_kept").alias("cum_pnl"))
 
 
-def curve_endpoints(indexed: DataFrame) -> DataFrame:
-    """One row: ``min_t, max_t``, cum_pnl at each (``first_pnl, last_pnl``) and the median cum_pnl."""
-    ends = indexed.agg(
+def curve_ends(indexed: DataFrame) -> DataFrame:
+    """One row: ``min_t, max_t`` and cum_pnl at each (``first_pnl, last_pnl``)."""
+    return indexed.agg(
         F.min("t").alias("min_t"),
         F.max("t").alias("max_t"),
         F.min_by("cum_pnl", "t").alias("first_pnl"),
         F.max_by("cum_pnl", "t").alias("last_pnl"),
     )
+
+
+def curve_endpoints(indexed: DataFrame) -> DataFrame:
+    """One row: ``min_t, max_t``, cum_pnl at each (``first_pnl, last_pnl``) and the median cum_pnl."""
+    ends = curve_ends(indexed)
     med = exact_percentiles(indexed, "cum_pnl", [0.5], ["median_cum"], tiebreak="id")
     return ends.join(F.broadcast(med), how="left").select("min_t", "max_t", "first_pnl", "last_pnl", "median_cum")
 
