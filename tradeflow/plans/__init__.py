@@ -5,6 +5,11 @@
   profit curve, its statistics and trend lines, and the forecast chart.
 * :mod:`~tradeflow.plans.ledger_reports`: summaries for every model at once.
 * :mod:`~tradeflow.plans.quality`: order parsing, repeats, reference checks.
+* :mod:`~tradeflow.plans.codes`: which listed model codes a ledger row
+  belongs to, for the reports keyed by ``model_code`` (``ReconcileByCode``,
+  ``ForecastByCode``, ``backtest_by_model_code``).
+* :mod:`~tradeflow.plans.backtest`: the forecast replayed at past cutoffs.
+* :mod:`~tradeflow.plans.dashboards`: the dashboard tables for every code.
 """
 
 from importlib import resources
