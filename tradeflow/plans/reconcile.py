@@ -373,16 +373,39 @@ def _deal_key(by: Sequence[str] = ()) -> list:
     ]
 
 
-def _screener_aggregates(deals: DataFrame, legs: DataFrame, p: ReconcileParams, by: Sequence[str] = ()) -> DataFrame:
+def _screener_aggregates(
+    deals: DataFrame, legs: DataFrame, p: ReconcileParams, by: Sequence[str] = (), with_prices: bool = False
+) -> DataFrame:
+    """Per deal, the metrics of the legs entered within it (NULL for a deal with none).
+
+    ``with_prices`` adds the lowest and the mean entry price of those legs,
+    as :func:`entry_price_stats` gives them, from the same pass over the
+    legs: each leg's prices are parsed once into an array, and the deal
+    takes the least array minimum and the sum of the array sums over the
+    count of prices.
+    """
     pairs = _deal_leg_pairs(deals, legs, p, by)
-    agg = pairs.groupBy(*_deal_key(by)).agg(
+    measures = [
         F.sum("l_trades").alias("scr_trade_count"),
         F.sum("l_pnl").alias("scr_pnl"),
         F.max("l_drawdown").alias("scr_drawdown"),
         F.max("l_link").alias("scr_link"),
         F.max("l_close_price").alias("scr_close_price"),
         F.count("*").alias("_legs"),
-    )
+    ]
+    if with_prices:
+        pairs = pairs.withColumn("_prices", entry_price_values("l_entry_price"))
+        measures += [
+            F.min(F.array_min("_prices")).alias("scr_first_entry_price"),
+            F.sum(F.aggregate("_prices", F.lit(0.0), lambda acc, x: acc + x)).alias("_price_sum"),
+            F.sum(F.size("_prices")).alias("_price_n"),
+        ]
+    agg = pairs.groupBy(*_deal_key(by)).agg(*measures)
+    if with_prices:
+        agg = agg.withColumn(
+            "scr_avg_entry_price",
+            F.when(F.col("_price_n") > 0, F.col("_price_sum") / F.col("_price_n").cast("double")),
+        ).drop("_price_sum", "_price_n")
     base = deals.select(*by, "symbol", "deal_start", "deal_exit")
     return base.join(agg, [*by, "symbol", "deal_start", "deal_exit"], "left")
 
@@ -642,7 +665,7 @@ class ReconcileParts:
 
     @cached_property
     def screener_side(self) -> DataFrame:
-        return _screener_aggregates(self.clipped_deals, self.legs, self.p, self.by)
+        return _screener_aggregates(self.clipped_deals, self.legs, self.p, self.by, with_prices=True)
 
     @cached_property
     def entry_prices(self) -> DataFrame:
@@ -661,13 +684,11 @@ class ReconcileParts:
         d = self.matches.alias("d")
         s = self.screener_side.alias("s")
         t = self.ledger_side.alias("t")
-        e = self.entry_prices.alias("e")
         deal_key = [*self.by, "symbol", "deal_start", "deal_exit"]
         trade_key = [*self.by, "symbol", "open_msk", "close_msk"]
         joined = (
             d.join(s, _same("d", "s", deal_key), "left")
             .join(t, _same("d", "t", trade_key), "left")
-            .join(e, _same("d", "e", deal_key), "left")
         )
         has_deal = F.col("s.symbol").isNotNull()
         costs = _flat_costs(F.col("s._legs"), self.p)
@@ -680,9 +701,9 @@ class ReconcileParts:
             F.col("d.deal_exit").alias("scr_exit_time"),
             F.col("d.close_msk").alias("tmm_close_time"),
             F.col("t.tmm_duration_sec").cast("int").alias("tmm_duration_sec"),
-            F.col("e.scr_first_entry_price").alias("scr_first_entry_price"),
+            F.col("s.scr_first_entry_price").alias("scr_first_entry_price"),
             F.col("t.tmm_first_entry_price").alias("tmm_first_entry_price"),
-            F.col("e.scr_avg_entry_price").alias("scr_avg_entry_price"),
+            F.col("s.scr_avg_entry_price").alias("scr_avg_entry_price"),
             F.col("t.tmm_avg_entry_price").alias("tmm_avg_entry_price"),
             F.col("s.scr_close_price").alias("scr_close_price"),
             F.col("t.tmm_exit_price").alias("tmm_exit_price"),
