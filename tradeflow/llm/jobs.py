@@ -15,6 +15,9 @@ from tradeflow.llm import language as lang
 from tradeflow.llm import packing as pack
 from tradeflow.llm import pieces as pc
 from tradeflow.llm import toxicity as tox
+from tradeflow.llm.licences import find_licences
+from tradeflow.llm.neardup import near_duplicates
+from tradeflow.llm.rules import assess_quality
 from tradeflow.llm.shared import held_out
 
 
@@ -52,3 +55,19 @@ def packing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's pieces packed into sequences of 2,048 tokens."""
     docs = _table(spark, tables_dir, "documents")
     return pack.pack_documents(docs, F.col("text"), ["doc_id"], f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json")
+
+
+def licences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licence phrases and notices of every document."""
+    return find_licences(_table(spark, tables_dir, "documents"), F.col("text"), ["doc_id"])
+
+
+def quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality counts, distance from the language and verdict for every document."""
+    return assess_quality(_table(spark, tables_dir, "documents"), F.col("text"), F.col("lang"), ["doc_id"])
+
+
+def near_duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Class of near-duplicate texts of every document, named by its smallest doc_id."""
+    found = near_duplicates(_table(spark, tables_dir, "documents"), F.col("doc_id"), F.col("text"))
+    return found.withColumnRenamed("id", "doc_id")
