@@ -15,10 +15,13 @@ from tradeflow.llm import language as lang
 from tradeflow.llm import packing as pack
 from tradeflow.llm import pieces as pc
 from tradeflow.llm import toxicity as tox
+from tradeflow.llm.archive import read_pages, write_archive
 from tradeflow.llm.licences import find_licences
 from tradeflow.llm.neardup import near_duplicates
+from tradeflow.llm.neighbours import nearest_neighbours
 from tradeflow.llm.rules import assess_quality
-from tradeflow.llm.shared import held_out
+from tradeflow.llm.shared import held_out, shared_folder
+from tradeflow.llm.webtext import extract_text
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -71,3 +74,21 @@ def near_duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Class of near-duplicate texts of every document, named by its smallest doc_id."""
     found = near_duplicates(_table(spark, tables_dir, "documents"), F.col("doc_id"), F.col("text"))
     return found.withColumnRenamed("id", "doc_id")
+
+
+def neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 vectors with the largest inner product for every vector whose vec_id is divisible by 20."""
+    vectors = _table(spark, tables_dir, "embeddings")
+    return nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"), "vec_id", "embedding")
+
+
+def web_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archive every page in a new folder and describe the records as read back from there."""
+    folder = shared_folder(spark)
+    write_archive(_table(spark, tables_dir, "pages"), folder)
+    return read_pages(spark, folder)
+
+
+def web_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Main text of every page."""
+    return extract_text(_table(spark, tables_dir, "pages"))
