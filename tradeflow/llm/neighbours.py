@@ -7,7 +7,7 @@ windows of enough directions has collided often enough to be verified with its
 exact inner product. While the ``k``-th best verified vector is farther than
 the radius the windows stand for, the radius grows (virtual rehashing: the
 arrays stay, only the windows widen). Any vector within the final radius
-collides often enough with a chance of about 0.98 or more, whatever the data.
+collides often enough with a chance of about 0.93 or more, whatever the data, and closer ones almost surely.
 
 Inner products become distances by one more coordinate that gives all vectors
 of a block the same length.
@@ -29,11 +29,11 @@ class NeighbourParams:
 
     k: int = 20
     lines: int = 32
-    collisions: int = 17
+    collisions: int = 20
     width: float = 1.1
-    growth: float = 1.25
-    block_rows: int = 16_384
-    query_rows: int = 4_096
+    growth: float = 1.12
+    block_rows: int = 65_536
+    query_rows: int = 1_024
     seed: int = 3
 
 
@@ -48,14 +48,19 @@ class CollisionIndex:
         lifted = np.column_stack([self.vectors, np.sqrt(np.maximum(self.length**2 - squares, 0))])
         self.lines = np.random.default_rng(params.seed).normal(size=(lifted.shape[1], params.lines))
         projected = lifted @ self.lines
-        self.order = projected.argsort(axis=0).T.astype(np.int32)
-        self.sorted = np.sort(projected, axis=0).T
+        self.order = projected.argsort(axis=0).T.astype(np.int32).ravel()
+        # the sorted arrays end to end, far enough apart that one search serves all of them
+        self.apart = 8 * float(np.abs(projected).max()) + 16 * self.length
+        self.shift = self.apart * np.arange(params.lines)
+        self.sorted = (np.sort(projected, axis=0) + self.shift).T.ravel()
 
     def search(self, query_id: int, query: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids and inner products of the nearest vectors, nearest first, the query's own row left out."""
         p, size = self.params, len(self.ids)
         norm = np.sqrt((query**2).sum())
-        centre = (query * (self.length / norm)) @ self.lines[:-1]
+        centre = (query * (self.length / norm)) @ self.lines[:-1] + self.shift
+        left = right = np.searchsorted(self.sorted, centre)
+        collisions = np.zeros(size, dtype=np.int64)
         done = self.ids == query_id
         found, scores = np.empty(0, dtype=np.int64), np.empty(0)
         wanted = min(p.k, size - int(done.sum()))
@@ -65,14 +70,22 @@ class CollisionIndex:
             if radius > 2 * self.length:  # no two vectors are farther apart
                 new = np.flatnonzero(~done)
             else:
-                reach = p.width * radius
-                inside = [o[np.searchsorted(s, c - reach) : np.searchsorted(s, c + reach, side="right")] for o, s, c in zip(self.order, self.sorted, centre, strict=True)]
-                new = np.flatnonzero((np.bincount(np.concatenate(inside), minlength=size) >= p.collisions) & ~done)
+                reach = min(p.width * radius, self.apart / 4)
+                wider = np.searchsorted(self.sorted, centre - reach), np.searchsorted(self.sorted, centre + reach, side="right")
+                # only what the wider windows add is counted
+                added = [self.order[a:b] for a, b in zip(np.concatenate([wider[0], right]).tolist(), np.concatenate([left, wider[1]]).tolist(), strict=True)]
+                left, right = wider
+                collisions += np.bincount(np.concatenate(added), minlength=size)
+                new = np.flatnonzero((collisions >= p.collisions) & ~done)
             done[new] = True
             found = np.concatenate([found, new])
-            scores = np.concatenate([scores, (self.vectors[new] * query).sum(axis=1)])
+            scores = np.concatenate([scores, self.vectors[new] @ query])
             if radius > 2 * self.length:
                 break
+        if wanted:
+            # the matrix product may round equal vectors apart; those at the top are summed one like the other
+            found = found[scores >= np.partition(scores, -wanted)[-wanted] - 1e-9 * self.length * norm]
+        scores = (self.vectors[found] * query).sum(axis=1)
         best = np.lexsort((self.ids[found], -scores))[: p.k]
         return self.ids[found[best]], scores[best]
 
