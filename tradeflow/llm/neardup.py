@@ -9,9 +9,10 @@ the k-mers: the longest common subsequence within the band of offsets that a
 similarity of ``similarity`` allows, over the number of k-mers in either text.
 
 Exact copies are folded first and get their text's class. In each bucket of
-candidates every text is compared with the bucket's first text and with the
-one before it; those that match neither are bucketed again among themselves,
-until none is left, so the number of pairs stays in proportion to the texts.
+candidates every text is compared with the bucket's first ``leads`` texts and
+with the one before it; those that match neither are bucketed again by a further band
+on which they agree, until none is left. So the number of pairs stays in
+proportion to the texts, and a bucket of unlike texts falls apart at once.
 """
 
 from __future__ import annotations
@@ -39,6 +40,7 @@ class NearDuplicateParams:
     picked: int = 2
     rows: int = 2
     bands: int = 16
+    leads: int = 8
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -186,17 +188,22 @@ def near_duplicates(docs: DataFrame, key: Column, text: Column, params: NearDupl
     sequences = stored(chosen.mapInArrow(_sequences(params.words), "id long, kmers array<long>"))
 
     links = texts.select(F.col("head").alias("a"), F.col("head").alias("b")).limit(0)
-    while not members.isEmpty():
+    while not members.isEmpty():  # every bucket loses its first texts each time
         bucket = Window.partitionBy("bucket").orderBy("id")
-        paired = members.select("bucket", "id", F.first("id").over(bucket).alias("lead"), F.lag("id").over(bucket).alias("last")).where("last is not null")
-        paired = stored(paired.select("bucket", "id", F.explode(F.array_distinct(F.array("lead", "last"))).alias("other")))
+        numbered = stored(members.select("bucket", "id", F.row_number().over(bucket).alias("nth"), F.lag("id").over(bucket).alias("last")))
+        leads = numbered.where(F.col("nth") <= params.leads).groupBy("bucket").agg(F.collect_list("id").alias("leads"))
+        others = F.explode(F.array_distinct(F.concat(F.filter("leads", lambda x: x < F.col("id")), F.array("last"))))
+        paired = stored(numbered.where("nth > 1").join(leads, "bucket").select("bucket", "id", "nth", others.alias("other")))
         pairs = paired.select(F.col("other").alias("a"), F.col("id").alias("b")).distinct()
         pairs = pairs.join(sequences.select(F.col("id").alias("a"), F.col("kmers").alias("left")), "a")
         pairs = pairs.join(sequences.select(F.col("id").alias("b"), F.col("kmers").alias("right")), "b")
         judged = stored(pairs.select("a", "b", "left", "right").mapInArrow(_aligned(params.similarity), "a long, b long, same boolean"))
         links = links.union(judged.where("same").select("a", "b"))
-        results = paired.join(judged, (paired.other == judged.a) & (paired.id == judged.b)).groupBy("bucket", "id").agg(F.max("same").alias("same"))
-        apart = results.where("not same").select("bucket", "id")
+        results = paired.join(judged, (paired.other == judged.a) & (paired.id == judged.b)).groupBy("bucket", "id", "nth").agg(F.max("same").alias("same"))
+        # texts that share a passage may fill a bucket without being alike; true copies also share other bands
+        apart = results.where(~F.col("same") & (F.col("nth") > params.leads)).join(texts.select(F.col("head").alias("id"), "bands"), "id")
+        apart = apart.select("id", "bucket", F.explode("bands").alias("band")).select("id", F.xxhash64("bucket", "band").alias("bucket"))
+        apart = stored(apart.distinct())
         crowded = apart.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
         members = stored(apart.join(crowded, "bucket"))
 
