@@ -44,8 +44,9 @@ def best_filling(lengths: Sequence[int], counts: dict[int, int], room: int, node
     """Copies of each length that together leave the least of ``room`` unused.
 
     ``lengths`` are ascending and ``counts`` says how many there are of each.
-    The first branch is best fit. The search ends at a filling without waste,
-    or after ``nodes`` steps with the best filling so far.
+    The first branch takes the largest piece that fits again and again. The
+    search ends at a filling without waste, or after ``nodes`` steps back with
+    the best filling so far.
     """
     best, waste, steps = {}, room, nodes
     all_up_to = np.cumsum([n * counts[n] for n in lengths])
@@ -55,25 +56,43 @@ def best_filling(lengths: Sequence[int], counts: dict[int, int], room: int, node
         if left < waste:
             best, waste = dict(chosen), left
         for at in range(bisect_right(lengths, left, hi=below) - 1, -1, -1):
-            if not waste or not steps or left - all_up_to[at] >= waste:
+            if not waste or steps <= 0 or left - all_up_to[at] >= waste:
                 return  # even all the pieces left would waste as much
             length = lengths[at]
             for copies in range(min(counts[length], left // length), 0, -1):
-                steps -= 1
                 search(chosen | {length: copies}, left - copies * length, at)
-                if not waste or not steps:
+                steps -= 1
+                if not waste or steps <= 0:
                     return
 
     search({}, room, len(lengths))
     return best
 
 
-def plan_sequences(histogram: dict[int, int], capacity: int, nodes: int = 400) -> tuple[list[Slot], int]:
-    """Slots for every piece of ``histogram`` (length: count), and the number of sequences."""
+def _best_fit(histogram: dict[int, int], capacity: int) -> list[tuple[int, dict[int, int]]]:
+    """Fillings and how often each is used when every piece, largest first, goes where it leaves least room."""
+    by_room: dict[int, list[tuple[int, dict[int, int]]]] = {}
+    for length in sorted(histogram, reverse=True):
+        left = histogram[length]
+        while left:
+            room = min((r for r in by_room if r >= length), default=capacity)
+            times, filling = by_room[room].pop() if room in by_room else (left, {})
+            if room in by_room and not by_room[room]:
+                del by_room[room]
+            # the sequence just added to has the least room, so it takes all it can
+            copies = min(room // length, left)
+            used = min(times, left // copies)
+            left -= used * copies
+            by_room.setdefault(room - copies * length, []).append((used, filling | {length: copies}))
+            if times > used and filling:
+                by_room.setdefault(room, []).append((times - used, filling))
+    return [group for groups in by_room.values() for group in groups]
+
+
+def _complete_bins(histogram: dict[int, int], capacity: int, nodes: int) -> list[tuple[int, dict[int, int]]]:
+    """Fillings and how often each is used when the largest piece left always gets its best company."""
     counts = {n: c for n, c in histogram.items() if c}
-    lengths = sorted(counts)
-    used = dict.fromkeys(counts, 0)
-    slots, sequence = [], 0
+    lengths, fillings = sorted(counts), []
     while lengths:
         top = lengths[-1]
         counts[top] -= 1
@@ -81,14 +100,30 @@ def plan_sequences(histogram: dict[int, int], capacity: int, nodes: int = 400) -
         counts[top] += 1
         each[top] = each.get(top, 0) + 1
         times = min(counts[n] // k for n, k in each.items())
+        fillings.append((times, each))
+        for n, k in each.items():
+            counts[n] -= k * times
+            if not counts[n]:
+                lengths.remove(n)
+    return fillings
+
+
+def plan_sequences(histogram: dict[int, int], capacity: int, nodes: int = 400) -> tuple[list[Slot], int]:
+    """Slots for every piece of ``histogram`` (length: count), and the number of sequences.
+
+    Best fit over all pieces is the incumbent; bin completion replaces it
+    where it needs no more sequences.
+    """
+    size = lambda fillings: sum(times for times, _ in fillings)
+    fillings = min(_complete_bins(histogram, capacity, nodes), _best_fit(histogram, capacity), key=size)
+    used = dict.fromkeys(histogram, 0)
+    slots, sequence = [], 0
+    for times, each in fillings:
         offset = 0
         for n, k in each.items():
             slots.append(Slot(n, used[n], k, sequence, offset))
             offset += n * k
             used[n] += k * times
-            counts[n] -= k * times
-            if not counts[n]:
-                lengths.remove(n)
         sequence += times
     return slots, sequence
 
