@@ -11,9 +11,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A number as the screener writes it: optional sign, decimal digits with an
-# optional point, optional exponent, or one of the IEEE words; surrounding
-# white space is allowed.
-_NUMBER_TEXT = r"^\s*[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|(?i:infinity|inf|nan))\s*\z"
+# optional point, optional exponent; surrounding white space is allowed. The
+# words 'nan' and 'infinity' are no prices.
+_NUMBER_TEXT = r"^\s*[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?)\s*\z"
 
 # An order price written as text counts only when it is digits with at most
 # one point that has digits after it: '1', '1.5' and '.5' count; '1.', '-1',
