@@ -9,16 +9,18 @@ the k-mers: the longest common subsequence within the band of offsets that a
 similarity of ``similarity`` allows, over the number of k-mers in either text.
 
 Exact copies are folded first and get their text's class. In each bucket of
-candidates every text is compared with the bucket's first ``leads`` texts and
-with the one before it; those that match neither are bucketed again by a further band
-on which they agree, until none is left. So the number of pairs stays in
-proportion to the texts, and a bucket of unlike texts falls apart at once.
+candidates every text is compared with the bucket's first ``leads`` texts.
+Those that match none are bucketed again, unless they are all of one class by
+now: by bands of more functions, and by as many more bands as keep the chance
+that a true pair meets. Unlike texts that share a passage fall apart by a
+constant factor each time, and no bucket is ever compared pair by pair.
 """
 
 from __future__ import annotations
 
+import math
 from bisect import bisect_left
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -42,6 +44,16 @@ class NearDuplicateParams:
     bands: int = 16
     leads: int = 8
 
+    def stricter(self) -> NearDuplicateParams:
+        """More functions per band, and more bands, so that a pair at the least similarity meets as surely as before.
+
+        The smaller buckets that follow are compared with more of their texts.
+        """
+        agree = self.similarity**self.picked
+        missed = self.bands * math.log1p(-(agree**self.rows))
+        rows = self.rows + 3
+        return replace(self, rows=rows, leads=2 * self.leads, bands=math.ceil(missed / math.log1p(-(agree**rows))))
+
 
 def _mix(x: np.ndarray) -> np.ndarray:
     x = (x ^ (x >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
@@ -155,6 +167,20 @@ def _sequences(k: int):
     return run
 
 
+def _buckets(params: NearDuplicateParams):
+    def run(batches):
+        for batch in batches:
+            for at in range(0, len(batch), 1000):
+                some = batch.slice(at, 1000)
+                bands = [band_hashes(h.values.to_numpy().view(np.uint64), params).view(np.int64) for h in some.column("kmers")]
+                yield pa.record_batch(
+                    [some.column("id").take(pa.array(np.repeat(np.arange(len(some)), params.bands))), pa.array(np.concatenate(bands))],
+                    ["id", "bucket"],
+                )
+
+    return run
+
+
 def _aligned(least: float):
     def run(batches):
         for batch in batches:
@@ -168,6 +194,14 @@ def _aligned(least: float):
     return run
 
 
+def _undecided(members: DataFrame, classes: DataFrame) -> DataFrame:
+    """Rows (id, bucket) of the buckets that hold texts of several classes, stored."""
+    named = members.join(classes, members.id == classes.node, "left")
+    named = stored(named.select("id", "bucket", F.coalesce("component", "id").alias("class")))
+    mixed = named.groupBy("bucket").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
+    return stored(named.join(mixed, "bucket").select("id", "bucket"))
+
+
 def near_duplicates(docs: DataFrame, key: Column, text: Column, params: NearDuplicateParams = NearDuplicateParams()) -> DataFrame:
     """(id, class_id) for every row of ``docs``; a class is named by its smallest id.
 
@@ -180,34 +214,31 @@ def near_duplicates(docs: DataFrame, key: Column, text: Column, params: NearDupl
     texts = texts.agg(F.min("id").alias("head"), F.any_value("bands").alias("bands"))
     texts = stored(texts)
 
-    members = texts.select(F.col("head").alias("id"), F.explode("bands").alias("bucket"))
-    crowded = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
-    members = stored(members.join(crowded, "bucket"))
-    wanted = members.select("id").distinct()
-    chosen = rows.join(wanted, "id", "left_semi")
+    links = texts.select(F.col("head").alias("a"), F.col("head").alias("b")).limit(0)
+    classes = links.toDF("node", "component")
+    members = _undecided(texts.select(F.col("head").alias("id"), F.explode("bands").alias("bucket")), classes)
+    chosen = rows.join(members.select("id").distinct(), "id", "left_semi")
     sequences = stored(chosen.mapInArrow(_sequences(params.words), "id long, kmers array<long>"))
 
-    links = texts.select(F.col("head").alias("a"), F.col("head").alias("b")).limit(0)
-    while not members.isEmpty():  # every bucket loses its first texts each time
-        bucket = Window.partitionBy("bucket").orderBy("id")
-        numbered = stored(members.select("bucket", "id", F.row_number().over(bucket).alias("nth"), F.lag("id").over(bucket).alias("last")))
-        leads = numbered.where(F.col("nth") <= params.leads).groupBy("bucket").agg(F.collect_list("id").alias("leads"))
-        others = F.explode(F.array_distinct(F.concat(F.filter("leads", lambda x: x < F.col("id")), F.array("last"))))
-        paired = stored(numbered.where("nth > 1").join(leads, "bucket").select("bucket", "id", "nth", others.alias("other")))
-        pairs = paired.select(F.col("other").alias("a"), F.col("id").alias("b")).distinct()
+    while not members.isEmpty():
+        # only a few rows of each bucket and partition are shuffled for its first texts
+        nth = F.row_number().over(Window.partitionBy("bucket").orderBy("id"))
+        leads = members.withColumn("nth", nth).where(F.col("nth") <= params.leads).groupBy("bucket").agg(F.collect_list("id").alias("leads"))
+        earlier = F.explode(F.filter("leads", lambda x: x < F.col("id")))
+        led = members.join(leads, "bucket").select("bucket", F.col("id").alias("b"), F.array_contains("leads", F.col("id")).alias("leads"), earlier.alias("a"))
+        led = stored(led)
+        pairs = led.select("a", "b").distinct()
         pairs = pairs.join(sequences.select(F.col("id").alias("a"), F.col("kmers").alias("left")), "a")
         pairs = pairs.join(sequences.select(F.col("id").alias("b"), F.col("kmers").alias("right")), "b")
         judged = stored(pairs.select("a", "b", "left", "right").mapInArrow(_aligned(params.similarity), "a long, b long, same boolean"))
         links = links.union(judged.where("same").select("a", "b"))
-        results = paired.join(judged, (paired.other == judged.a) & (paired.id == judged.b)).groupBy("bucket", "id", "nth").agg(F.max("same").alias("same"))
-        # texts that share a passage may fill a bucket without being alike; true copies also share other bands
-        apart = results.where(~F.col("same") & (F.col("nth") > params.leads)).join(texts.select(F.col("head").alias("id"), "bands"), "id")
-        apart = apart.select("id", "bucket", F.explode("bands").alias("band")).select("id", F.xxhash64("bucket", "band").alias("bucket"))
-        apart = stored(apart.distinct())
-        crowded = apart.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
-        members = stored(apart.join(crowded, "bucket"))
-
-    classes = connected_components(links)
+        classes = connected_components(links)
+        results = led.where("not leads").join(judged, ["a", "b"]).groupBy("bucket", F.col("b").alias("id")).agg(F.max("same").alias("same"))
+        others = _undecided(results.where("not same").select("id", "bucket"), classes).select("id").distinct()
+        params = params.stricter()
+        buckets = sequences.join(others, "id", "left_semi").mapInArrow(_buckets(params), "id long, bucket long")
+        members = _undecided(buckets.distinct(), classes)
+
     named = texts.join(classes, texts["head"] == classes.node, "left").select("content", "size", F.coalesce("component", "head").alias("class_id"))
     found = sketches.select("id", "content", "size").join(named, ["content", "size"], "left")
     return found.select("id", F.coalesce("class_id", "id").alias("class_id"))
