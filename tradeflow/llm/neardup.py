@@ -9,11 +9,13 @@ the k-mers: the longest common subsequence within the band of offsets that a
 similarity of ``similarity`` allows, over the number of k-mers in either text.
 
 Exact copies are folded first and get their text's class. In each bucket of
-candidates every text is compared with the bucket's first ``leads`` texts.
-Those that match none are bucketed again, unless they are all of one class by
-now: by bands of more functions, and by as many more bands as keep the chance
-that a true pair meets. Unlike texts that share a passage fall apart by a
-constant factor each time, and no bucket is ever compared pair by pair.
+candidates every text is compared with up to ``leads`` leading texts of other
+classes: one of each class in turn, that with the most matches first, so that
+an original leads before its copies. Texts that have not led stay, matched or
+not, while a bucket holds several classes of them. They are bucketed again: by
+bands of more functions, and by as many more bands as keep the chance that a
+true pair meets. Unlike texts that share a passage fall apart by a constant
+factor each time, and no bucket is ever compared pair by pair.
 """
 
 from __future__ import annotations
@@ -195,11 +197,23 @@ def _aligned(least: float):
 
 
 def _undecided(members: DataFrame, classes: DataFrame) -> DataFrame:
-    """Rows (id, bucket) of the buckets that hold texts of several classes, stored."""
+    """Rows (id, bucket, class) of the buckets that hold texts of several classes, stored."""
     named = members.join(classes, members.id == classes.node, "left")
     named = stored(named.select("id", "bucket", F.coalesce("component", "id").alias("class")))
     mixed = named.groupBy("bucket").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
-    return stored(named.join(mixed, "bucket").select("id", "bucket"))
+    return stored(named.join(mixed, "bucket").select("id", "bucket", "class"))
+
+
+def _leading(members: DataFrame, links: DataFrame, most: int) -> DataFrame:
+    """Up to ``most`` rows (id, bucket, class) of each bucket, from each class in turn and by their number of links, stored."""
+    linked = links.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count("*").alias("links"))
+    ranked = members.join(linked, "id", "left").fillna(0, ["links"])
+    order = [F.desc("links"), F.col("id")]
+    # only a few rows of each bucket and partition are shuffled for its leading texts
+    turn = F.row_number().over(Window.partitionBy("bucket", "class").orderBy(*order))
+    ranked = ranked.withColumn("turn", turn).where(F.col("turn") <= most)
+    nth = F.row_number().over(Window.partitionBy("bucket").orderBy("turn", *order))
+    return stored(ranked.withColumn("nth", nth).where(F.col("nth") <= most).select("id", "bucket", "class"))
 
 
 def near_duplicates(docs: DataFrame, key: Column, text: Column, params: NearDuplicateParams = NearDuplicateParams()) -> DataFrame:
@@ -221,20 +235,19 @@ def near_duplicates(docs: DataFrame, key: Column, text: Column, params: NearDupl
     sequences = stored(chosen.mapInArrow(_sequences(params.words), "id long, kmers array<long>"))
 
     while not members.isEmpty():
-        # only a few rows of each bucket and partition are shuffled for its first texts
-        nth = F.row_number().over(Window.partitionBy("bucket").orderBy("id"))
-        leads = members.withColumn("nth", nth).where(F.col("nth") <= params.leads).groupBy("bucket").agg(F.collect_list("id").alias("leads"))
-        earlier = F.explode(F.filter("leads", lambda x: x < F.col("id")))
-        led = members.join(leads, "bucket").select("bucket", F.col("id").alias("b"), F.array_contains("leads", F.col("id")).alias("leads"), earlier.alias("a"))
-        led = stored(led)
-        pairs = led.select("a", "b").distinct()
+        leading = _leading(members, links, params.leads)
+        leads = leading.groupBy("bucket").agg(F.collect_list(F.struct("id", "class")).alias("leads"))
+        others = F.explode(F.filter("leads", lambda x: x["class"] != F.col("class"))["id"])
+        pairs = members.join(leads, "bucket").select("id", others.alias("lead"))
+        pairs = pairs.select(F.least("id", "lead").alias("a"), F.greatest("id", "lead").alias("b")).distinct()
         pairs = pairs.join(sequences.select(F.col("id").alias("a"), F.col("kmers").alias("left")), "a")
         pairs = pairs.join(sequences.select(F.col("id").alias("b"), F.col("kmers").alias("right")), "b")
         judged = stored(pairs.select("a", "b", "left", "right").mapInArrow(_aligned(params.similarity), "a long, b long, same boolean"))
         links = links.union(judged.where("same").select("a", "b"))
         classes = connected_components(links)
-        results = led.where("not leads").join(judged, ["a", "b"]).groupBy("bucket", F.col("b").alias("id")).agg(F.max("same").alias("same"))
-        others = _undecided(results.where("not same").select("id", "bucket"), classes).select("id").distinct()
+        # a leading text has met all of its bucket
+        rest = members.select("id", "bucket").join(leading, ["id", "bucket"], "left_anti")
+        others = _undecided(rest, classes).select("id").distinct()
         params = params.stricter()
         buckets = sequences.join(others, "id", "left_semi").mapInArrow(_buckets(params), "id long, bucket long")
         members = _undecided(buckets.distinct(), classes)
