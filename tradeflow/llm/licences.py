@@ -41,11 +41,8 @@ TEMPLATES = (
 
 @dataclass(frozen=True)
 class LicenceParams:
-    """``rare_share``: a word in more than this share of the documents is no index key."""
-
     rare_words: int = 4
     votes: int = 2
-    rare_share: float = 0.05
 
 
 def words(text: Column) -> Column:
@@ -56,15 +53,14 @@ def _count_words(text: Column) -> Column:
     return F.size(words(text))
 
 
-def rare_licence_words(docs: DataFrame, text: Column, share: float) -> list[str]:
-    """The templates' words that at most ``share`` of the documents contain, rarest first."""
+def rare_licence_words(docs: DataFrame, text: Column) -> list[str]:
+    """The templates' words by the number of documents that contain them, rarest first."""
     vocabulary = sorted({w for _, notice, _ in TEMPLATES for w in notice.split()})
     found = docs.select(F.array_intersect(F.array(*map(F.lit, vocabulary)), words(F.lower(text))).alias("found"))
-    # one row per template word at most, and one for the number of documents
-    counts = found.select(F.explode(F.concat("found", F.array(F.lit(""))))).groupBy("col").count().collect()
+    # one row per template word at most
+    counts = found.select(F.explode("found")).groupBy("col").count().collect()
     seen = {r["col"]: r["count"] for r in counts}
-    every = seen.pop("", 0)
-    return sorted((w for w in vocabulary if seen.get(w, 0) <= share * every), key=lambda w: (seen.get(w, 0), w))
+    return sorted(vocabulary, key=lambda w: (seen.get(w, 0), w))
 
 
 def _template_votes(tokens: Column, keys: Column, rare: list[str]) -> Column:
@@ -94,7 +90,7 @@ def find_licences(docs: DataFrame, text: Column, keep: list[str], params: Licenc
     ``score`` rises from 0 with the number of finds. NULL is an empty text.
     """
     text = F.coalesce(text, F.lit(""))
-    rare = rare_licence_words(docs, text, params.rare_share)
+    rare = rare_licence_words(docs, text)
     phrase = rf"(?i)(?<!{WORD})({'|'.join(p.replace(' ', GAP) for p in PHRASES)}){GAP}license(?!{WORD})"
     rows = docs.select(*keep, text.alias("_text"))
     rows = rows.select(*keep, "_text", words(F.col("_text")).alias("_words"))
