@@ -93,13 +93,13 @@ def find_licences(docs: DataFrame, text: Column, keep: list[str], params: Licenc
     rare = rare_licence_words(docs, text)
     phrase = rf"(?i)(?<!{WORD})({'|'.join(p.replace(' ', GAP) for p in PHRASES)}){GAP}license(?!{WORD})"
     rows = docs.select(*keep, text.alias("_text"))
-    rows = rows.select(*keep, "_text", words(F.col("_text")).alias("_words"))
+    rows = rows.select(*keep, "_text", words(F.lower("_text")).alias("_words"))
     none = F.array().cast("array<string>")
     marked = rows.select(
         *keep,
         F.size("_words").cast("long").alias("n_words"),
         F.when(F.col("_text").rlike("(?i)license"), F.regexp_extract_all("_text", F.lit(phrase), F.lit(1))).otherwise(none).alias("_finds"),
-        F.when(F.size(F.array_intersect(F.array(*map(F.lit, rare)), F.col("_words"))) >= params.votes, F.transform("_words", F.lower))
+        F.when(F.size(F.array_intersect(F.array(*map(F.lit, rare)), F.col("_words"))) >= params.votes, F.col("_words"))
         .otherwise(none)
         .alias("_tokens"),
         F.col("_text"),
