@@ -1,11 +1,12 @@
 """Licence notices found with a positional index of rare licence words.
 
-The index holds, for each licence template, its words and their places. A
-document's rarest licence words (highest inverse document frequency over all
-documents) are looked up; each occurrence votes for the place where the
-template would begin. A place with enough votes is confirmed by the template's
-key phrase, word for word. Beside it, fixed phrases ("mit license") are located
-exactly. Everything is built from DataFrame functions.
+The index holds, for each licence template, the rarest words of its key phrase
+(highest inverse document frequency over all documents) and their places. Each
+occurrence in a document votes for the place where the template would begin. A
+place with enough votes is confirmed by the key phrase, word for word. As every
+key phrase has its own words in the index, none is missed, however common it is
+or whatever other notices stand beside it. Fixed phrases ("mit license") are
+located exactly. Everything is built from DataFrame functions.
 """
 
 from __future__ import annotations
@@ -41,7 +42,8 @@ TEMPLATES = (
 
 @dataclass(frozen=True)
 class LicenceParams:
-    rare_words: int = 4
+    """``votes``: index words of each template, all of which must agree on a place; no key phrase has fewer words."""
+
     votes: int = 2
 
 
@@ -53,19 +55,18 @@ def _count_words(text: Column) -> Column:
     return F.size(words(text))
 
 
-def rare_licence_words(docs: DataFrame, text: Column) -> list[str]:
-    """The templates' words by the number of documents that contain them, rarest first."""
-    vocabulary = sorted({w for _, notice, _ in TEMPLATES for w in notice.split()})
-    found = docs.select(F.array_intersect(F.array(*map(F.lit, vocabulary)), words(F.lower(text))).alias("found"))
+def index_words(docs: DataFrame, text: Column, most: int) -> list[list[str]]:
+    """For each template, the ``most`` words of its key phrase that the fewest documents contain."""
+    vocabulary = sorted({w for _, _, key in TEMPLATES for w in key.split()})
+    found = docs.select(F.explode(F.array_intersect(F.array(*map(F.lit, vocabulary)), words(F.lower(text)))).alias("word"))
     # one row per template word at most
-    counts = found.select(F.explode("found")).groupBy("col").count().collect()
-    seen = {r["col"]: r["count"] for r in counts}
-    return sorted(vocabulary, key=lambda w: (seen.get(w, 0), w))
+    seen = {r["word"]: r["count"] for r in found.groupBy("word").count().collect()}
+    return [sorted(set(key.split()), key=lambda w: (seen.get(w, 0), w))[:most] for _, _, key in TEMPLATES]
 
 
-def _template_votes(tokens: Column, keys: Column, rare: list[str]) -> Column:
-    """Where each occurrence of a key word puts the begin of each template that has it, sorted."""
-    postings = [(w, t, at) for t, (_, notice, _) in enumerate(TEMPLATES) for at, w in enumerate(notice.split()) if w in set(rare)]
+def _template_votes(tokens: Column, keys: Column, rare: list[list[str]]) -> Column:
+    """Where each occurrence of an index word puts the begin of each template that has it, sorted."""
+    postings = [(w, t, at) for t, (_, notice, _) in enumerate(TEMPLATES) for at, w in enumerate(notice.split()) if w in rare[t]]
     index = F.array(*[F.struct(F.lit(w).alias("word"), F.lit(t).alias("t"), F.lit(at).alias("at")) for w, t, at in postings])
     numbered = F.transform(tokens, lambda w, i: F.struct(w.alias("w"), i.alias("i")))
     places = F.filter(numbered, lambda p: F.array_contains(keys, p["w"]))
@@ -90,7 +91,8 @@ def find_licences(docs: DataFrame, text: Column, keep: list[str], params: Licenc
     ``score`` rises from 0 with the number of finds. NULL is an empty text.
     """
     text = F.coalesce(text, F.lit(""))
-    rare = rare_licence_words(docs, text)
+    rare = index_words(docs, text, params.votes)
+    every = F.array(*map(F.lit, sorted({w for each in rare for w in each})))
     phrase = rf"(?i)(?<!{WORD})({'|'.join(p.replace(' ', GAP) for p in PHRASES)}){GAP}license(?!{WORD})"
     rows = docs.select(*keep, text.alias("_text"))
     rows = rows.select(*keep, "_text", words(F.lower("_text")).alias("_words"))
@@ -99,15 +101,12 @@ def find_licences(docs: DataFrame, text: Column, keep: list[str], params: Licenc
         *keep,
         F.size("_words").cast("long").alias("n_words"),
         F.when(F.col("_text").rlike("(?i)license"), F.regexp_extract_all("_text", F.lit(phrase), F.lit(1))).otherwise(none).alias("_finds"),
-        F.when(F.size(F.array_intersect(F.array(*map(F.lit, rare)), F.col("_words"))) >= params.votes, F.col("_words"))
-        .otherwise(none)
-        .alias("_tokens"),
+        F.col("_words").alias("_tokens"),
+        # the file's index words; a column of its own, so that no lambda computes it anew
+        F.array_intersect(every, F.col("_words")).alias("_keys"),
         F.col("_text"),
     )
-    # the file's rarest licence words; a column of its own, so that no lambda computes it anew
-    keys = F.slice(F.array_intersect(F.array(*map(F.lit, rare)), F.col("_tokens")), 1, params.rare_words)
-    marked = marked.withColumn("_keys", keys)
-    marked = marked.withColumn("_votes", F.when(F.size("_keys") > 0, _template_votes(F.col("_tokens"), F.col("_keys"), rare)))
+    marked = marked.withColumn("_votes", F.when(F.size("_keys") >= params.votes, _template_votes(F.col("_tokens"), F.col("_keys"), rare)))
     least = F.lit(params.votes)
     # equal votes stand together once sorted
     starts = F.array_distinct(F.filter("_votes", lambda v, i: (i >= least - 1) & (F.get(F.col("_votes"), i - (least - 1)) == v)))
