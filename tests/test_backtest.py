@@ -94,7 +94,7 @@ def _same(a, b) -> bool:
     return a == b
 
 
-@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1", "odd"])
 def test_backtest_matches_replay_at_every_cutoff(spark, tables, scale):
     root = tables(scale)
     want = _replay(_selected(root))

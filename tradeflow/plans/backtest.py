@@ -11,17 +11,18 @@ against the cumulative profit actually reached by then:
   days;
 * the quantile offsets come from the latest ``recent_n`` trades before the
   cutoff, computed exactly per cutoff;
-* the median of all trades up to the cutoff comes from mergeable KLL
-  sketches, one per day merged in day order, so no cutoff gathers its
-  trades in one place: exact up to about ``sketch_k`` trades, beyond that
-  within a rank error of about ``1.65 / sketch_k`` of the trades;
+* the median of all trades up to the cutoff is exact: trades are counted per
+  day and range of profits, the running counts tell which range holds the
+  cutoff's middle trades, and only that range's trades are ranked;
 * the realised profit is the cumulative profit of the last trade closed at
   or before the forecast's last step.
 
 The work is one distributed running total over the trades, a daily
 aggregate, a window over the days (one row per calendar day), a join of each
-cutoff with its recent trades (at most ``recent_n`` per cutoff) and a second
-running total that places each forecast end among the trades.
+cutoff with its recent trades (at most ``recent_n`` per cutoff), a second
+running total that places each forecast end among the trades, and a ranking of
+the trades by profit. For the median, a cutoff is joined with about as many
+ranges, and as many trades, as the square root of the number of trades.
 """
 
 from __future__ import annotations
@@ -40,10 +41,6 @@ from tradeflow.plans.ledger_reports import selected_for_curves
 
 DEFAULT = ForecastParams()
 
-# Sketch size of the running median: exact up to about this many trades,
-# beyond that a rank error of about 0.08% of the trades.
-SKETCH_K = 2000
-
 # Coverage bands reported, as pairs of fan quantiles.
 BANDS = ((0.05, 0.95), (0.25, 0.75), (0.01, 0.99))
 
@@ -52,7 +49,7 @@ def _band_name(lo: float, hi: float) -> str:
     return f"within_p{round(lo * 100):02d}_p{round(hi * 100):02d}"
 
 
-def forecast_backtest(ledger: DataFrame, p: ForecastParams = DEFAULT, sketch_k: int = SKETCH_K) -> DataFrame:
+def forecast_backtest(ledger: DataFrame, p: ForecastParams = DEFAULT) -> DataFrame:
     """One row per cutoff day: the forecast's end point and fan against the realised profit.
 
     Columns: ``cutoff_date``, ``trades``, ``last_close_time``,
@@ -63,12 +60,10 @@ def forecast_backtest(ledger: DataFrame, p: ForecastParams = DEFAULT, sketch_k:
     ``within_pLL_pHH`` flag per band and ``complete`` (the ledger reaches
     ``horizon_end``, so the realised value is final).
     """
-    return backtest_rows(pnl.select_trades(ledger, p), p, sketch_k)
+    return backtest_rows(pnl.select_trades(ledger, p), p)
 
 
-def backtest_rows(
-    selected: DataFrame, p: ForecastParams = DEFAULT, sketch_k: int = SKETCH_K, by: Sequence[str] = ()
-) -> DataFrame:
+def backtest_rows(selected: DataFrame, p: ForecastParams = DEFAULT, by: Sequence[str] = ()) -> DataFrame:
     """The rows of :func:`forecast_backtest` over already selected trades.
 
     With key columns ``by`` (placed first), each key is replayed on its own
@@ -90,7 +85,6 @@ def backtest_rows(
         F.sum(F.col("net_profit") * F.col("net_profit")).alias("_ss"),
         F.sum("_scaled").alias("_cum"),
         F.max("close_time").alias("_last"),
-        F.kll_sketch_agg_double("net_profit", sketch_k).alias("_sketch"),
     )
     # One row per calendar day with trades (and key): without keys the window
     # runs in one task by design, with keys in one task per key.
@@ -105,7 +99,6 @@ def backtest_rows(
         F.sum("_cum").over(upto).alias("last_cum_pnl"),
         F.col("_last").alias("last_close_time"),
         F.min("cutoff_date").over(upto).alias("_first_date"),
-        F.kll_merge_agg_double("_sketch").over(upto).alias("_merged"),
     )
     var = (F.col("_ss") - F.col("_s") * F.col("_s") / F.col("_k")) / (F.col("_k") - 1)
     rate = F.try_divide(
@@ -120,7 +113,6 @@ def backtest_rows(
             "trades",
             "last_close_time",
             "last_cum_pnl",
-            _sketch_median("_merged").alias("median"),
             F.when(F.col("_k") >= 2, F.sqrt(F.greatest(var, F.lit(0.0)))).alias("stddev"),
             steps.alias("steps"),
         )
@@ -133,6 +125,7 @@ def backtest_rows(
 
     offsets = _recent_offsets(curve, cutoffs, p, by)
     realised = _realised(curve, cutoffs, by)
+    medians = _running_medians(trades, running.select(*by, "cutoff_date", "_k"), by)
     # One row, or one per key (a bounded list of keys), so it is broadcast.
     last_close = F.broadcast(curve.groupBy(*by).agg(F.max("close_time").alias("_end")))
 
@@ -144,7 +137,9 @@ def backtest_rows(
         ).alias(pnl.path_name(q))
         for q in p.quantiles
     ]
-    at_cutoff = cutoffs.join(offsets, [*by, "cutoff_date"], "left").join(realised, [*by, "cutoff_date"], "left")
+    at_cutoff = cutoffs
+    for found in (medians, offsets, realised):
+        at_cutoff = at_cutoff.join(found, [*by, "cutoff_date"], "left")
     scored = (
         (at_cutoff.join(last_close, by) if by else at_cutoff.crossJoin(last_close))
         .select(
@@ -173,20 +168,52 @@ def backtest_rows(
     return scored
 
 
-def _sketch_median(sketch: str) -> F.Column:
-    """Continuous median from a KLL sketch: the mean of the two middle items.
+def _running_medians(trades: DataFrame, days: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Per cutoff: the exact median profit of all trades closed up to that day.
 
-    Of n items, the inclusive quantile at 0.5 is item ceil(n/2) and the one
-    just above 0.5 is item floor(n/2) + 1: the same item for odd n, the two
-    middle ones for even n. While the sketch still holds every item (up to
-    about ``sketch_k`` of them) this is the exact median. The step above 0.5
-    is wide enough to survive the sketch's rank rounding and small enough
-    for five million items.
+    ``days`` holds every cutoff day with its running count ``_k`` of profits.
+    Of ``_k`` profits in order, the median is the mean of numbers
+    floor((_k + 1) / 2) and floor(_k / 2) + 1, which are one for odd ``_k``.
+    A cutoff without profits has no row.
     """
-    n = F.kll_sketch_get_n_double(sketch)
-    lo = F.kll_sketch_get_quantile_double(sketch, F.lit(0.5))
-    hi = F.kll_sketch_get_quantile_double(sketch, F.lit(0.5 + 1e-7))
-    return F.when(n > 0, (lo + hi) / 2)
+    profits = trades.where("net_profit is not null").select(*by, "id", "close_time", "net_profit")
+    order = [asc("net_profit"), asc("close_time"), asc("id")]
+    ranked = running_totals(profits, order, partition_by=by, ordinal="_rank")
+    # One row, or one per key (a bounded list of keys), so it is broadcast.
+    sizes = F.broadcast(ranked.groupBy(*by).agg(F.ceil(F.sqrt(F.max("_rank"))).alias("_width")))
+
+    def sized(df: DataFrame) -> DataFrame:
+        return df.join(sizes, by) if by else df.crossJoin(sizes)
+
+    placed = sized(ranked).select(
+        *by,
+        F.to_date("close_time").alias("_date"),
+        "net_profit",
+        "_rank",
+        F.floor((F.col("_rank") - 1) / F.col("_width")).cast("long").alias("_range"),
+    )
+    placed = materialize(placed)
+    counts = placed.groupBy(*by, F.col("_date").alias("cutoff_date"), "_range").agg(F.count("*").alias("_n"))
+    # at most _width ranges of _width trades each
+    every = sized(days).withColumn("_range", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_width") - 1)))
+    upto = Window.partitionBy(*by, "_range").orderBy("cutoff_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    through = Window.partitionBy(*by, "cutoff_date").orderBy("_range").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    held = (
+        every.join(counts, [*by, "cutoff_date", "_range"], "left")
+        .withColumn("_held", F.sum(F.coalesce("_n", F.lit(0))).over(upto))
+        .withColumn("_below", F.sum("_held").over(through) - F.col("_held"))
+    )
+    asked = held.select(
+        *by,
+        "cutoff_date",
+        "_range",
+        "_held",
+        (F.floor((F.col("_k") + 1) / 2) - F.col("_below")).alias("_lo"),
+        (F.floor(F.col("_k") / 2) + 1 - F.col("_below")).alias("_hi"),
+    ).where("_lo <= _held and _hi >= 1")
+    nth = F.row_number().over(Window.partitionBy(*by, "cutoff_date", "_range").orderBy("_rank"))
+    middle = placed.join(asked, [*by, "_range"]).where("_date <= cutoff_date").withColumn("_nth", nth)
+    return middle.where("_nth between _lo and _hi").groupBy(*by, "cutoff_date").agg(F.avg("net_profit").alias("median"))
 
 
 def _ordinal_bin(ordinal: F.Column, width: int) -> F.Column:
@@ -271,7 +298,6 @@ def backtest_by_model_code(
     ledger: DataFrame,
     trade_models: DataFrame,
     p: ForecastParams = DEFAULT,
-    sketch_k: int = SKETCH_K,
     max_codes: int = MAX_CODES,
 ) -> DataFrame:
     """:func:`forecast_backtest` of every listed model code in one plan, ``model_code`` first.
@@ -280,12 +306,10 @@ def backtest_by_model_code(
     backtest run with that code as the model.
     """
     names = materialize(code_names(ledger, trade_models, max_codes))
-    return backtest_rows(tag_codes(selected_for_curves(ledger, p), names), p, sketch_k, by=["model_code"])
+    return backtest_rows(tag_codes(selected_for_curves(ledger, p), names), p, by=["model_code"])
 
 
-def forecast_coverage_by_model_code(
-    ledger: DataFrame, trade_models: DataFrame, p: ForecastParams = DEFAULT, sketch_k: int = SKETCH_K
-) -> DataFrame:
+def forecast_coverage_by_model_code(ledger: DataFrame, trade_models: DataFrame, p: ForecastParams = DEFAULT) -> DataFrame:
     """Per listed model code: how often the backtested fan held the profit that followed.
 
     Only complete cutoffs count (the ledger reaches the forecast's end).
@@ -295,7 +319,7 @@ def forecast_coverage_by_model_code(
     cutoffs whose realised profit lay inside the band. A code with no
     complete cutoff has no row.
     """
-    rows = backtest_by_model_code(ledger, trade_models, p, sketch_k).filter(F.col("complete"))
+    rows = backtest_by_model_code(ledger, trade_models, p).filter(F.col("complete"))
     bands = [_band_name(lo, hi) for lo, hi in BANDS if lo in p.quantiles and hi in p.quantiles]
     full = None
     for b in bands:
