@@ -19,8 +19,11 @@ from tradeflow.llm.archive import read_pages, write_archive
 from tradeflow.llm.licences import find_licences
 from tradeflow.llm.neardup import near_duplicates
 from tradeflow.llm.neighbours import nearest_neighbours
+from tradeflow.llm.resampling import resample
 from tradeflow.llm.rules import assess_quality
-from tradeflow.llm.shared import held_out, shared_folder
+from tradeflow.llm.shared import held_out, shared_folder, stored
+from tradeflow.llm.spelling import letter_runs, spelling_forms
+from tradeflow.llm.vectordup import near_duplicate_vectors
 from tradeflow.llm.webtext import extract_text
 
 
@@ -92,3 +95,23 @@ def web_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
 def web_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Main text of every page."""
     return extract_text(_table(spark, tables_dir, "pages"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links and component of every vector with those at a cosine of 0.95 or more."""
+    return near_duplicate_vectors(_table(spark, tables_dir, "embeddings"), F.col("vec_id"), F.col("embedding"))
+
+
+def spelling_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every word of at least 5 letters and 3 occurrences with the more frequent spelling it is a variant of.
+
+    One in 97 words of a document loses a letter first, so that variants occur.
+    """
+    runs = letter_runs(_table(spark, tables_dir, "documents"), F.col("doc_id"), F.col("text"))
+    return spelling_forms(stored(runs.where((F.length("word") >= 5) & (F.col("n") >= 3))))
+
+
+def target_resampling(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A tenth of the documents, drawn by how much their words resemble the benchmark's."""
+    docs, target = _table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark")
+    return resample(docs, F.col("doc_id"), F.col("text"), target, F.col("text"))
