@@ -16,6 +16,7 @@ from tradeflow.plans import dashboards as dash
 from tradeflow.plans import backtest as bt
 from tradeflow.plans.backtest import forecast_backtest as _forecast_backtest
 from tradeflow.plans import ledger_reports as lr
+from tradeflow.plans import odds, pairing, risk
 from tradeflow.plans import quality as q
 from tradeflow.plans import reconcile as rc
 from tradeflow.plans.forecast import ForecastParts
@@ -367,3 +368,31 @@ def trades_by_model_code(spark: SparkSession, root: str) -> DataFrame:
 
 def open_legs_by_symbol(spark: SparkSession, root: str) -> DataFrame:
     return q.open_legs_by_symbol(_legs(spark, root))
+
+
+# Risk and one-to-one pairing --------------------------------------------
+
+
+def drawdown_periods(spark: SparkSession, root: str) -> DataFrame:
+    """Every losing stretch of each model's cumulative profit: depth, length and recovery."""
+    return risk.drawdown_periods(_ledger(spark, root), FORECAST)
+
+
+def peak_exposure_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """Per model name and date, the most trades and the largest notional open at one moment."""
+    return risk.peak_exposure_by_day(_ledger(spark, root))
+
+
+def one_to_one_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Screener deals and model trades paired one to one, closest first, unpaired ones included."""
+    return pairing.one_to_one_reconciliation(_ledger(spark, root), _legs(spark, root), RECONCILE)
+
+
+def profit_gap_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """Per date, the gap between account and screener profit split by its causes."""
+    return pairing.profit_gap_by_day(one_to_one_reconciliation(spark, root))
+
+
+def profit_probability_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Probability range of one model's cumulative profit over the next three days."""
+    return odds.profit_probability_forecast(_ledger(spark, root), FORECAST)

@@ -1,4 +1,4 @@
-"""Running totals, ordinals and previous-row values over a global order.
+"""Running totals, ordinals, peaks and previous-row values over a global order.
 
 ``Window.orderBy`` without a partition sends every row to one task. These
 operators keep the work spread out instead:
@@ -8,7 +8,7 @@ operators keep the work spread out instead:
    busy group, day or even a single close time holding a third of all rows
    is split across many tasks: the tie-breaking id is part of the key.
 2. Inside each range (a *bucket*), one Arrow-batched pass computes the local
-   row numbers, sums and previous values per group.
+   row numbers, sums, peaks and previous values per group.
 3. That result is materialised once (a reliable checkpoint when the session
    names ``spark.checkpoint.dir``, otherwise a persisted copy), so every later
    branch of the plan sees the same bucket boundaries even if a task is re-run.
@@ -81,8 +81,8 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFra
     return F.broadcast(df) if df.count() <= max_rows else df
 
 
-def _local_pass(group_cols: list[str], sum_cols: list[str], lag_cols: list[str]):
-    """Per-partition pass: bucket id, row number, sums and previous values per group."""
+def _local_pass(group_cols: list[str], sum_cols: list[str], lag_cols: list[str], peak_cols: list[str]):
+    """Per-partition pass: bucket id, row number, sums, previous values and peaks per group."""
 
     bucket_col, rn_col = _BUCKET, _LRN
 
@@ -107,6 +107,8 @@ def _local_pass(group_cols: list[str], sum_cols: list[str], lag_cols: list[str])
         carry_sum = [0.0] * len(sum_cols)
         carry_nn = [0] * len(sum_cols)
         carry_last: list = [None] * len(lag_cols)
+        carry_peak = [-np.inf] * len(peak_cols)
+        carry_at = [0] * len(peak_cols)
         for pdf in batches:
             n = len(pdf)
             if n == 0:
@@ -145,6 +147,17 @@ def _local_pass(group_cols: list[str], sum_cols: list[str], lag_cols: list[str])
                     prev.iloc[0] = carry_last[i]
                 out[f"_lg{i}"] = prev
                 carry_last[i] = pdf[c].iloc[-1]
+            for i, c in enumerate(peak_cols):
+                v = pd.to_numeric(pdf[c], errors="coerce").fillna(-np.inf).to_numpy(dtype="float64")
+                peak = pd.Series(v).groupby(gid).cummax().to_numpy()
+                if continued:
+                    peak = np.where(in_first, np.maximum(peak, carry_peak[i]), peak)
+                at = pd.Series(np.where(v >= peak, rn, 0)).groupby(gid).cummax().to_numpy()
+                if continued:
+                    at = np.where(in_first, np.maximum(at, carry_at[i]), at)
+                out[f"_lp{i}"] = peak
+                out[f"_la{i}"] = at.astype(np.int64)
+                carry_peak[i], carry_at[i] = float(peak[-1]), int(at[-1])
             carry_rn = int(rn[-1])
             last_key = end_key
             yield out
@@ -159,6 +172,7 @@ def running_totals(
     partition_by: Sequence[str] = (),
     sums: Mapping[str, str] | None = None,
     lags: Mapping[str, str] | None = None,
+    peaks: Mapping[str, str] | None = None,
     ordinal: str | None = "ordinal",
     buckets: int | None = None,
     materialized: list[DataFrame] | None = None,
@@ -174,6 +188,10 @@ def running_totals(
       NULL until the first non-NULL value. Integral inputs give a long sum.
     * ``lags``: ``{output: input}``; the output is the input's value on the
       previous row of the group, NULL on the first row.
+    * ``peaks``: ``{output: input}``; the output is a struct of the input's
+      highest ``value`` so far, as a double, and of ``at``, the row number of
+      the latest row that has it. NULLs are passed over; the struct is NULL
+      until the first value.
 
     Pass a narrow ``df``: every column travels through the range shuffle and
     the Arrow pass. Join wide columns back afterwards by a key.
@@ -184,6 +202,7 @@ def running_totals(
     """
     sums = dict(sums or {})
     lags = dict(lags or {})
+    peaks = dict(peaks or {})
     spark = df.sparkSession
     group_cols = list(partition_by)
     n_buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -197,12 +216,14 @@ def running_totals(
         extra += [T.StructField(f"_ls{i}", T.DoubleType()), T.StructField(f"_ln{i}", T.LongType())]
     for i, c in enumerate(lag_inputs):
         extra.append(T.StructField(f"_lg{i}", schema[c].dataType))
+    for i, _ in enumerate(peaks):
+        extra += [T.StructField(f"_lp{i}", T.DoubleType()), T.StructField(f"_la{i}", T.LongType())]
     out_schema = T.StructType(schema.fields + extra)
 
     local = (
         df.repartitionByRange(n_buckets, *sort_cols)
         .sortWithinPartitions(*sort_cols)
-        .mapInPandas(_local_pass(group_cols, sum_inputs, lag_inputs), out_schema)
+        .mapInPandas(_local_pass(group_cols, sum_inputs, lag_inputs, list(peaks.values())), out_schema)
     )
     local = materialize(local)
     if materialized is not None:
@@ -213,6 +234,8 @@ def running_totals(
         aggs += [F.max_by(f"_ls{i}", _LRN).alias(f"_ts{i}"), F.max(f"_ln{i}").alias(f"_tn{i}")]
     for i, c in enumerate(lag_inputs):
         aggs.append(F.max_by(c, _LRN).alias(f"_tl{i}"))
+    for i, _ in enumerate(peaks):
+        aggs.append(F.max_by(F.struct(f"_lp{i}", f"_la{i}"), _LRN).alias(f"_tp{i}"))
     totals = local.groupBy(_BUCKET, *group_cols).agg(*aggs)
 
     w = Window.partitionBy(*group_cols).orderBy(_BUCKET)
@@ -225,6 +248,11 @@ def running_totals(
         ]
     for i, _ in enumerate(lag_inputs):
         offset_cols.append(F.lag(f"_tl{i}").over(w).alias(f"_ol{i}"))
+    for i, _ in enumerate(peaks):
+        # the latest row at the highest value of all earlier buckets, numbered within the whole group
+        so_far = F.coalesce(F.sum("_cnt").over(before), F.lit(0))
+        totals = totals.withColumn(f"_tq{i}", F.struct(F.col(f"_tp{i}._lp{i}").alias("value"), (so_far + F.col(f"_tp{i}._la{i}")).alias("at")))
+        offset_cols.append(F.max(f"_tq{i}").over(before).alias(f"_op{i}"))
     renamed = [F.col(g).alias(f"_g{j}") for j, g in enumerate(group_cols)]
     offsets = totals.select(F.col(_BUCKET).alias("_ob"), *renamed, *offset_cols)
     offsets = broadcast_if_small(offsets)
@@ -245,4 +273,8 @@ def running_totals(
         results.append(F.when(seen > 0, total).alias(name))
     for i, name in enumerate(lags):
         results.append(F.when(F.col(_LRN) == 1, F.col(f"_ol{i}")).otherwise(F.col(f"_lg{i}")).alias(name))
+    for i, name in enumerate(peaks):
+        here = F.struct(F.col(f"_lp{i}").alias("value"), (F.col("_ocnt") + F.col(f"_la{i}")).alias("at"))
+        peak = F.greatest(here, F.col(f"_op{i}"))
+        results.append(F.when(peak["value"] > float("-inf"), peak).alias(name))
     return joined.select(*[local[c] for c in df.columns], *results)
