@@ -8,7 +8,7 @@ import pytest
 
 from tests.support import assert_same_rows
 from tradeflow.operators.ordered import asc, running_totals
-from tradeflow.plans.risk import drawdown_periods, peak_exposure_by_day
+from tradeflow.plans.risk import best_stop_by_model, drawdown_periods, peak_exposure_by_day
 from tradeflow.sources.schemas import LEDGER_SCHEMA
 
 START = dt.datetime(2025, 5, 1)
@@ -95,9 +95,31 @@ def test_peak_exposure_by_day(spark, trades):
     assert midnight == [(1, START, 2.0), (1, START + dt.timedelta(days=1), 5.0)]
 
 
+def test_best_stop_by_model(spark, trades):
+    rng = random.Random(9)
+    figures = lambda: dict(maximum_drawdown=rng.choice([None, -1.0, 0.0, 0.5, rng.random() * 9]), realized_pnl=rng.choice([None, 0.2, -0.4, -3.0]))
+    rows = [r | figures() for r in trades]
+    expected = []
+    for model in {r["model_name"] for r in rows}:
+        mine = [r for r in rows if r["model_name"] == model and r["category_name"] and r.get("net_profit") is not None]
+        can_stop = [r for r in mine if None not in (r["maximum_drawdown"], r["realized_pnl"], r.get("qty"))]
+        earned = sum(r["net_profit"] for r in mine)
+        found = [(round(earned, 6), -1.0, 0)]
+        for level in {r["maximum_drawdown"] for r in can_stop if r["maximum_drawdown"] >= 0}:
+            stopped = [r for r in can_stop if r["maximum_drawdown"] > level]
+            total = earned - sum(r["realized_pnl"] + level / 100 * r["qty"] * r["avg_price_entry"] for r in stopped)
+            found.append((round(total, 6), level, len(stopped)))
+        profit, level, stopped = max(found)
+        if mine:
+            expected.append((model, len(mine), earned, profit, stopped, level if stopped else None))
+    found = best_stop_by_model(ledger(spark, rows))
+    assert any(e[-1] for e in expected)
+    assert_same_rows(found.columns, [tuple(r) for r in found.collect()], found.columns, expected)
+
+
 def test_no_trades(spark):
     none = ledger(spark, [])
-    assert drawdown_periods(none).collect() == [] and peak_exposure_by_day(none).collect() == []
+    assert all(job(none).collect() == [] for job in (drawdown_periods, peak_exposure_by_day, best_stop_by_model))
 
 
 def test_running_peak_across_ranges(spark):

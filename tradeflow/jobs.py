@@ -16,7 +16,7 @@ from tradeflow.plans import dashboards as dash
 from tradeflow.plans import backtest as bt
 from tradeflow.plans.backtest import forecast_backtest as _forecast_backtest
 from tradeflow.plans import ledger_reports as lr
-from tradeflow.plans import odds, pairing, risk
+from tradeflow.plans import fills, odds, pairing, risk
 from tradeflow.plans import quality as q
 from tradeflow.plans import reconcile as rc
 from tradeflow.plans.forecast import ForecastParts
@@ -55,13 +55,17 @@ def _forecast(spark: SparkSession, root: str) -> ForecastParts:
 
 
 def load_ledger_trades(spark: SparkSession, root: str) -> DataFrame:
-    """Typed ledger with ``close_date``, every row kept."""
-    return src.load_ledger_trades(spark, src.table_path(root, "ledger_trades"))
+    """Write the typed ledger, every row kept, partitioned by ``close_date``, and return the new table."""
+    target = src.new_table_path(spark, "ledger_trades")
+    src.write_ledger_table(src.load_ledger_trades(spark, src.table_path(root, "ledger_trades")), target)
+    return src.read_ledger_table(spark, target)
 
 
 def load_screener_legs(spark: SparkSession, root: str) -> DataFrame:
-    """Typed screener legs, repeats and open legs kept."""
-    return src.load_screener_legs(spark, src.table_path(root, "screener_legs"))
+    """Write the typed screener legs, repeats and open legs kept, and return the new table."""
+    target = src.new_table_path(spark, "screener_legs")
+    src.write_leg_table(src.load_screener_legs(spark, src.table_path(root, "screener_legs")), target)
+    return src.read_legs(spark, target)
 
 
 # Reconciliation --------------------------------------------------------
@@ -339,7 +343,10 @@ def explode_orders(spark: SparkSession, root: str) -> DataFrame:
 
 
 def orders_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    return q.orders_quarantine(_ledger(spark, root))
+    """Write clean trades and quarantined ones to two tables, and return the quarantined ones with their reason."""
+    clean, quarantine = (src.new_table_path(spark, name) for name in ("ledger_clean", "ledger_quarantine"))
+    q.split_orders_quarantine(_ledger(spark, root), clean, quarantine)
+    return spark.read.schema("id long, model_name string, reason string").parquet(quarantine)
 
 
 def repeated_ledger_trades(spark: SparkSession, root: str) -> DataFrame:
@@ -347,7 +354,10 @@ def repeated_ledger_trades(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dedup_ledger_trades(spark: SparkSession, root: str) -> DataFrame:
-    return q.dedup_ledger_trades(_ledger(spark, root))
+    """Write the ledger with each repeated trade kept once, and return the new table."""
+    target = src.new_table_path(spark, "ledger_distinct")
+    q.write_dedup_ledger(_ledger(spark, root), target)
+    return src.read_ledger_table(spark, target).drop("close_date")
 
 
 def distinct_screener_legs(spark: SparkSession, root: str) -> DataFrame:
@@ -393,6 +403,16 @@ def profit_gap_by_day(spark: SparkSession, root: str) -> DataFrame:
     return pairing.profit_gap_by_day(one_to_one_reconciliation(spark, root))
 
 
+def best_stop_by_model(spark: SparkSession, root: str) -> DataFrame:
+    """Per model name, the stop-loss level that would have earned the most on its past trades."""
+    return risk.best_stop_by_model(_ledger(spark, root), FORECAST)
+
+
+def order_fill_profit(spark: SparkSession, root: str) -> DataFrame:
+    """Each trade's gross profit by its recorded orders, against the ledger's."""
+    return fills.order_fill_profit(_ledger(spark, root))
+
+
 def profit_probability_forecast(spark: SparkSession, root: str) -> DataFrame:
     """Probability range of one model's cumulative profit over the next three days."""
     return odds.profit_probability_forecast(_ledger(spark, root), FORECAST)

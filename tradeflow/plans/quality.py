@@ -56,12 +56,9 @@ def orders_quarantine(ledger: DataFrame) -> DataFrame:
 def split_orders_quarantine(ledger: DataFrame, clean_target: str, quarantine_target: str) -> None:
     """Write clean trades and quarantined trades (with their reason) to separate tables.
 
-    The reason is computed once and both outputs are written from the same
-    materialised input, so no row lands in both or neither.
+    The reason follows from the row alone, so no row lands in both or neither.
     """
-    from tradeflow.operators.ordered import materialize
-
-    flagged = materialize(ledger.withColumn("reason", orders_reason()))
+    flagged = ledger.withColumn("reason", orders_reason())
     flagged.filter(F.col("reason").isNull()).drop("reason").write.mode("overwrite").parquet(clean_target)
     flagged.filter(F.col("reason").isNotNull()).write.mode("overwrite").parquet(quarantine_target)
 

@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradeflow.config import ForecastParams
-from tradeflow.operators.ordered import asc, running_totals
-from tradeflow.plans.ledger_reports import equity_curve_by_model
+from tradeflow.operators.ordered import asc, desc, running_totals
+from tradeflow.plans.ledger_reports import equity_curve_by_model, selected_for_curves
 
 DEFAULT = ForecastParams()
 
@@ -101,3 +101,42 @@ def peak_exposure_by_day(ledger: DataFrame) -> DataFrame:
         F.col("_most.time").alias("peak_trades_at"),
         "peak_notional",
     )
+
+
+def best_stop_by_model(ledger: DataFrame, p: ForecastParams = DEFAULT) -> DataFrame:
+    """Per model name, the stop-loss level that would have earned the most on its past trades.
+
+    A stop at ``s`` percent ends each trade whose drawdown went deeper, at a
+    loss of ``s`` percent of its entry notional; its costs stay as they were.
+    Levels are the drawdowns that trades reached. What a level stops are the
+    trades of all deeper levels, so one running total from the deepest up
+    values every level. ``stop_percent`` is NULL where stopping no trade is
+    best, and trades that lack a figure are never stopped.
+    """
+    trades = selected_for_curves(ledger, p).filter(F.col("net_profit").isNotNull()).select(
+        "model_name", "net_profit", "realized_pnl", F.col("maximum_drawdown").alias("_level"), (F.col("qty") * F.col("avg_price_entry")).alias("_notional")
+    )
+    actual = trades.groupBy("model_name").agg(F.count("*").alias("trades"), F.sum("net_profit").alias("_earned"))
+    can_stop = F.col("realized_pnl").isNotNull() & F.col("_notional").isNotNull() & (F.col("_level") >= 0)
+    sums = {"_n": F.count("*"), "_gross": F.sum("realized_pnl"), "_held": F.sum("_notional")}
+    levels = trades.filter(can_stop).groupBy("model_name", "_level").agg(*(v.alias(k) for k, v in sums.items()))
+    levels = running_totals(levels, [desc("_level")], partition_by=["model_name"], sums={f"{k}_down": k for k in sums}, ordinal=None)
+    deeper = {k: F.col(f"{k}_down") - F.col(k) for k in sums}
+    change = -deeper["_gross"] - F.col("_level") / 100 * deeper["_held"]
+    levels = levels.select(F.col("model_name").alias("_name"), "_level", change.alias("_change"), deeper["_n"].alias("_stopped"))
+    valued = actual.join(levels, F.col("model_name").eqNullSafe(F.col("_name")), "left")
+    total = F.round(F.col("_earned") + F.coalesce("_change", F.lit(0.0)), 6)
+    best = valued.groupBy("model_name").agg(
+        F.first("trades").alias("trades"),
+        F.first("_earned").alias("_earned"),
+        F.max(F.struct(total.alias("profit"), "_level", "_stopped")).alias("_best"),
+    )
+    stopped = F.coalesce("_best._stopped", F.lit(0))
+    return best.select(
+        "model_name",
+        "trades",
+        F.round("_earned", 6).alias("actual_profit"),
+        F.col("_best.profit").alias("best_profit"),
+        stopped.alias("stopped_trades"),
+        F.when(stopped > 0, F.col("_best._level")).alias("stop_percent"),
+    )

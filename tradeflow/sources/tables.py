@@ -1,6 +1,6 @@
 """Typed reads of the trading tables, and the writers of the cleaned copies.
 
-A read never drops or alters a row. It checks the file's own schema against
+A read never drops or alters a row. It checks each file's own schema against
 the fixed one first, so a missing column or a column of another type stops
 the job instead of turning silently into NULLs.
 """
@@ -8,6 +8,10 @@ the job instead of turning silently into NULLs.
 from __future__ import annotations
 
 import os
+import tempfile
+import uuid
+from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,6 +36,9 @@ _SAFE_WIDENING = {
 }
 
 
+TABLES_SETTING = "tradeflow.tables.dir"
+
+
 class SchemaMismatch(ValueError):
     """A source file lacks a column or stores it with an unreadable type."""
 
@@ -41,8 +48,8 @@ def table_path(root: str, name: str) -> str:
     return os.path.join(root, f"{name}.parquet")
 
 
-def _conform(df: DataFrame, schema: T.StructType, what: str) -> DataFrame:
-    found = {f.name: f.dataType for f in df.schema.fields}
+def _check_columns(stored: T.StructType, schema: T.StructType, what: str) -> None:
+    found = {f.name: f.dataType for f in stored.fields}
     problems = []
     for field in schema.fields:
         have = found.get(field.name)
@@ -55,9 +62,6 @@ def _conform(df: DataFrame, schema: T.StructType, what: str) -> DataFrame:
             )
     if problems:
         raise SchemaMismatch(f"{what}: " + "; ".join(problems))
-    return df.select(
-        [F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields]
-    )
 
 
 def read_typed(
@@ -65,10 +69,20 @@ def read_typed(
 ) -> DataFrame:
     """Read Parquet at ``path`` and return exactly ``schema``'s columns.
 
-    Only the footer schema is inspected up front; the scan itself stays lazy,
-    so filters and column pruning still reach the Parquet reader.
+    Only the files' footers are inspected up front; the scan itself stays
+    lazy, so filters and column pruning still reach the Parquet reader.
+    ``orders`` texts may repeat a key within an order; the last value counts.
     """
-    return _conform(spark.read.parquet(path), schema, what)
+    df = spark.read.parquet(path)
+    _check_columns(df.schema, schema, what)
+    files = [unquote(f) for f in df.inputFiles()]
+    if len(files) > 1:
+        # the schema of the whole is that of one file; a column that another lacks would read as NULL
+        with ThreadPoolExecutor(16) as pool:
+            for file, stored in zip(files, pool.map(lambda f: spark.read.parquet(f).schema, files), strict=True):
+                _check_columns(stored, schema, f"{what}, {file}")
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
 def read_ledger(spark: SparkSession, path: str) -> DataFrame:
@@ -106,6 +120,21 @@ def load_screener_legs(spark: SparkSession, path: str) -> DataFrame:
     return read_legs(spark, path)
 
 
+def new_table_path(spark: SparkSession, name: str) -> str:
+    """Path for a new copy of table ``name`` that no earlier run wrote.
+
+    It lies in the folder named by the session setting ``tradeflow.tables.dir``,
+    or else under ``spark.checkpoint.dir``. A local session with neither gets a
+    temporary folder; on a cluster one of them is required.
+    """
+    folder = spark.conf.get(TABLES_SETTING, None) or spark.conf.get("spark.checkpoint.dir", None)
+    if not folder:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError(f"set {TABLES_SETTING} to the folder for the cleaned tables")
+        folder = tempfile.mkdtemp(prefix="tradeflow-tables-")
+    return f"{folder}/{name}-{uuid.uuid4().hex}"
+
+
 def write_ledger_table(ledger: DataFrame, target: str, files_per_day: int = 0) -> None:
     """Write the ledger as Parquet partitioned by ``close_date``.
 
