@@ -60,7 +60,7 @@ def pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
 def packing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's pieces packed into sequences of 2,048 tokens."""
     docs = _table(spark, tables_dir, "documents")
-    return pack.pack_documents(docs, F.col("text"), ["doc_id"], f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json")
+    return pack.pack_documents(docs, F.col("text"), ["doc_id"], f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.tiktoken")
 
 
 def licences(spark: SparkSession, tables_dir: str) -> DataFrame:

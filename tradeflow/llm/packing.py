@@ -13,7 +13,7 @@ looks up each one's place in the plan.
 
 from __future__ import annotations
 
-import os
+import base64
 import zlib
 from bisect import bisect_right
 from collections.abc import Sequence
@@ -24,9 +24,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tradeflow.llm.shared import slices, stored
+from tradeflow.llm.shared import slices, stored, with_fields
 
-CACHED_WORDS = 300_000
+# how text is split before byte pairs are merged: endings, words, numbers, symbols and white space
+SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 
 @dataclass(frozen=True)
@@ -128,67 +129,33 @@ def plan_sequences(histogram: dict[int, int], capacity: int, nodes: int = 400) -
     return slots, sequence
 
 
-class WordTokenizer:
-    """Token ids of whole texts as little-endian bytes, with a bounded cache of words.
+def rank_encoding(ranks: bytes):
+    """The byte-level encoding of a rank file: lines of a token in base 64 and its id."""
+    import tiktoken
+
+    pairs = (line.split() for line in ranks.splitlines())
+    return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks={base64.b64decode(token): int(n) for token, n in pairs}, special_tokens={})
+
+
+_encodings: dict = {}
 
-    For byte-level vocabularies whose splitting rule begins a new word at a
-    single space. Texts with runs of white space around spaces go to the
-    tokenizer whole.
-    """
 
-    def __init__(self, definition: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
-        self.cache: dict[str, bytes] = {}
-        self.older: dict[str, bytes] = {}
-
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, dtype="<u4").tobytes() for e in found]
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        split = [t.split(" ") for t in texts]
-        new = set().union(*[w[1:] for w in split]).difference(self.cache)
-        new = {w for w in new if w and not w[0].isspace()}
-        if len(self.cache) + len(new) > CACHED_WORDS:
-            self.older, self.cache = self.cache, {}
-            new = {x for w in split for x in w[1:] if x and not x[0].isspace()}
-        kept = {w: self.older[w] for w in new if w in self.older}
-        self.cache.update(kept)
-        fresh = list(new.difference(kept))
-        self.cache.update(zip(fresh, self._ids([" " + w for w in fresh]), strict=True))
-        heads = self._ids([w[0] for w in split])
-        out, word = [], self.cache.__getitem__
-        for text, words, head in zip(texts, split, heads, strict=True):
-            try:
-                out.append(head + b"".join(map(word, words[1:])))
-            except KeyError:
-                out += self._ids([text])
-        return out
-
-
-_tokenizers: dict[int, WordTokenizer] = {}
-
-
-def _pieces(definition, capacity: int, end: int):
+def _pieces(ranks, capacity: int, end: int):
     last = int(end).to_bytes(4, "little")
 
     def run(batches):
         from pyspark import TaskContext
 
-        key = zlib.crc32(definition.value.encode())
-        if key not in _tokenizers:
-            _tokenizers[key] = WordTokenizer(definition.value)
+        key = zlib.crc32(ranks.value)
+        if key not in _encodings:
+            _encodings[key] = rank_encoding(ranks.value)
         task = TaskContext.get().partitionId()
         met = np.zeros(capacity + 1, dtype=np.int64)
         for batch in batches:
             for start, texts in slices(batch.column("_text").to_pylist(), 1_000_000):
                 rows, columns = [], ([], [], [], [], [])
-                for i, ids in enumerate(_tokenizers[key].encode(texts)):
-                    ids += last
+                for i, text in enumerate(texts):
+                    ids = np.array(_encodings[key].encode_ordinary(text), dtype="<u4").tobytes() + last
                     size = len(ids) // 4
                     cut = size % capacity or capacity
                     for piece, at in enumerate([0, *range(cut, size, capacity)]):
@@ -230,20 +197,20 @@ def _places(slots: list[Slot]):
 
 
 def pack_documents(
-    docs: DataFrame, text: Column, keep: list[str], tokenizer_path: str, capacity: int = 2048, end_of_text: int = 0
+    docs: DataFrame, text: Column, keep: list[str], ranks_path: str, capacity: int = 2048, end_of_text: int = 0
 ) -> DataFrame:
     """One row per piece: its tokens' place in the document and in a sequence.
 
+    ``ranks_path`` is the rank file of a byte-level vocabulary.
     A NULL or empty text is the end-of-text id alone. Repeated rows are
     packed like any others. An empty table gives no rows.
     """
-    with open(tokenizer_path, encoding="utf-8") as f:
-        definition = docs.sparkSession.sparkContext.broadcast(f.read())
+    with open(ranks_path, "rb") as f:
+        ranks = docs.sparkSession.sparkContext.broadcast(f.read())
     rows = docs.select(*keep, text.alias("_text"))
-    fields = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in rows.drop("_text").schema)
-    layout = f"{fields}piece int, start long, length long, ids_crc32 long"
+    kept, layout = rows.drop("_text"), "piece int, start long, length long, ids_crc32 long"
     # the numbering of pieces by task must not change if a task runs again
-    pieces = stored(rows.mapInArrow(_pieces(definition, capacity, end_of_text), f"{layout}, _nth long, _task int"))
+    pieces = stored(rows.mapInArrow(_pieces(ranks, capacity, end_of_text), with_fields(kept, layout, "_nth long, _task int")))
     by_task = pieces.groupBy("length", "_task").count()
     histogram = {r["length"]: r["n"] for r in by_task.groupBy("length").agg(F.sum("count").alias("n")).collect()}
     slots, _ = plan_sequences(histogram, capacity)
@@ -251,4 +218,4 @@ def pack_documents(
     before = by_task.select("length", "_task", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("_before"))
     ranked = pieces.join(before, ["length", "_task"]).withColumn("_rank", F.col("_nth") + F.col("_before"))
     ranked = ranked.select(*keep, "piece", "start", "length", "ids_crc32", "_rank")
-    return ranked.mapInArrow(_places(slots), f"{layout}, sequence_id long, offset long")
+    return ranked.mapInArrow(_places(slots), with_fields(kept, layout, "sequence_id long, offset long"))

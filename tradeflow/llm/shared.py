@@ -5,10 +5,12 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -25,6 +27,9 @@ def shared_folder(spark: SparkSession) -> str:
     return f"{context.getCheckpointDir()}/{uuid.uuid4().hex}"
 
 
+_written: list[str] = []
+
+
 def stored(df: DataFrame) -> DataFrame:
     """``df`` written once to the shared folder and read back.
 
@@ -33,9 +38,29 @@ def stored(df: DataFrame) -> DataFrame:
     """
     path = shared_folder(df.sparkSession)
     df.write.parquet(path)
+    _written.append(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def passing_tables(spark: SparkSession) -> Iterator[None]:
+    """Removes the tables that :func:`stored` writes within the block, except the last one.
+
+    The last one must hold all that is needed of the others.
+    """
+    before = len(_written)
+    yield
+    for path in _written[before:-1]:
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+    del _written[before:-1]
+
+
+def with_fields(rows: DataFrame, *added: str) -> StructType:
+    """Schema of ``rows`` with further columns, each written as ``name type``."""
+    return StructType([*rows.schema.fields, *StructType.fromDDL(", ".join(added)).fields])
+
+
 def held_out(doc_id: Column) -> Column:
     """True for the fifth of the ids that no model learns from."""
     return F.crc32(F.coalesce(doc_id.cast("string"), F.lit(""))) % 5 == 0
