@@ -9,7 +9,6 @@ each language, drawn by a hash of the id. Every text is scored whole.
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -18,10 +17,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradeflow.llm.ftrl import FtrlParams, softmax, train
-from tradeflow.llm.shared import code_points, slices, uniform
+from tradeflow.llm.shared import code_points, slices, uniform, with_fields
 
 UNDETERMINED = "und"
-_LETTER = re.compile(r"[^\W\d_]")
 _SCALE = 30.0
 
 
@@ -156,7 +154,7 @@ def _predict(model: LanguageModel):
                 length = np.maximum(np.diff(starts) - orders, 1)[:, None] * orders
                 chance = softmax(total / length + model.bias)
                 best = chance.argmax(axis=1)
-                known = [bool(_LETTER.search(t)) for t in texts]
+                known = [any(map(str.isalpha, t)) for t in texts]
                 names += [model.languages[b] if k else UNDETERMINED for b, k in zip(best, known, strict=True)]
                 scores += [float(p) if k else 0.0 for p, k in zip(chance.max(axis=1), known, strict=True)]
             kept = batch.drop_columns(["_text"])
@@ -174,5 +172,4 @@ def identify_language(docs: DataFrame, model: LanguageModel | None, text: Column
     rows = docs.select(*keep, text.alias("_text"))
     if model is None:
         return rows.drop("_text").withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.drop("_text").schema)
-    return rows.mapInArrow(_predict(model), f"{fields}, lang_pred string, score double")
+    return rows.mapInArrow(_predict(model), with_fields(rows.drop("_text"), "lang_pred string", "score double"))
