@@ -18,7 +18,7 @@ from tradeflow.llm.language import UNDETERMINED, fit_language_model, identify_la
 from tradeflow.llm.neardup import near_duplicates
 from tradeflow.llm.packing import pack_documents
 from tradeflow.llm.rules import assess_quality
-from tradeflow.llm.shared import held_out, stored
+from tradeflow.llm.shared import held_out, passing_tables, stored
 
 LEAST_LANGUAGE_SCORE = 0.5
 
@@ -52,7 +52,7 @@ def one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 def sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Every document's pieces with their places in sequences of 2,048 tokens."""
-    return pack_documents(docs, F.col("text"), ["doc_id"], f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json")
+    return pack_documents(docs, F.col("text"), ["doc_id"], f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.tiktoken")
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
@@ -67,5 +67,6 @@ def run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All stages over the documents of ``tables_dir``, each stored as Parquet and read again."""
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
     for _, stage in STAGES:
-        docs = stored(stage(spark, docs, tables_dir))
+        with passing_tables(spark):
+            docs = stored(stage(spark, docs, tables_dir))
     return docs
