@@ -16,7 +16,7 @@ from tradeflow.plans import dashboards as dash
 from tradeflow.plans import backtest as bt
 from tradeflow.plans.backtest import forecast_backtest as _forecast_backtest
 from tradeflow.plans import ledger_reports as lr
-from tradeflow.plans import fills, odds, pairing, risk
+from tradeflow.plans import clocks, fills, odds, pairing, risk
 from tradeflow.plans import quality as q
 from tradeflow.plans import reconcile as rc
 from tradeflow.plans.forecast import ForecastParts
@@ -403,6 +403,11 @@ def profit_gap_by_day(spark: SparkSession, root: str) -> DataFrame:
     return pairing.profit_gap_by_day(one_to_one_reconciliation(spark, root))
 
 
+def clock_offset_estimate(spark: SparkSession, root: str) -> DataFrame:
+    """Per week, how far the screener's clock runs ahead of the ledger's."""
+    return clocks.clock_offset_estimate(_ledger(spark, root), _legs(spark, root), RECONCILE)
+
+
 def best_stop_by_model(spark: SparkSession, root: str) -> DataFrame:
     """Per model name, the stop-loss level that would have earned the most on its past trades."""
     return risk.best_stop_by_model(_ledger(spark, root), FORECAST)

@@ -213,6 +213,8 @@ def one_to_one_reconciliation(ledger: DataFrame, legs: DataFrame, p: ReconcilePa
     results = ledger.select("id", F.col("avg_price_exit").alias("trade_exit_price"), F.col("realized_pnl").alias("trade_realized_pnl"))
     paired = closest_pairs(deals, trades, p)
     left = deals.join(money, ["symbol", "deal_exit"], "left").join(paired, "deal", "left")
+    # deals without a trade get keys of their own; NULL keys would all meet in one task
+    left = left.withColumn("trade", F.coalesce("trade", -1 - F.col("deal")))
     right = trades.join(results, "id", "left").withColumnRenamed("symbol", "_symbol")
     return left.join(right, "trade", "full").select(
         F.coalesce("symbol", "_symbol").alias("symbol"),
