@@ -9,6 +9,11 @@
   belongs to, for the reports keyed by ``model_code`` (``ReconcileByCode``,
   ``ForecastByCode``, ``backtest_by_model_code``).
 * :mod:`~tradeflow.plans.backtest`: the forecast replayed at past cutoffs.
+* :mod:`~tradeflow.plans.pairing`: deals and trades paired one to one.
+* :mod:`~tradeflow.plans.risk`, :mod:`~tradeflow.plans.odds`: drawdowns,
+  exposure, stop levels and the odds of the next days' profit.
+* :mod:`~tradeflow.plans.fills`, :mod:`~tradeflow.plans.clocks`: profit by
+  recorded orders, and the offset between both clocks.
 * :mod:`~tradeflow.plans.dashboards`: the dashboard tables for every code.
 """
 

@@ -112,7 +112,9 @@ def clock_offset_estimate(ledger: DataFrame, legs: DataFrame, p: ReconcileParams
     counts = deals.groupBy("symbol", "minute").agg(F.count("*").alias("n")).withColumn("week", F.explode(weeks))
     minutes = trades.groupBy("symbol", "week", "minute").agg(F.count("*").alias("n")).withColumn("is_deal", F.lit(False))
     minutes = minutes.unionByName(counts.withColumn("is_deal", F.lit(True)))
-    apart = minutes.groupBy("symbol", "week").applyInPandas(_most_pairs, "week long, minutes int, most long")
+    # few bytes but much arithmetic: a fixed number of partitions keeps Spark from merging them into one task
+    tasks = int(ledger.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    apart = minutes.repartition(tasks, "symbol", "week").groupBy("symbol", "week").applyInPandas(_most_pairs, "week long, minutes int, most long")
     # pairs that are n whole minutes apart by the clock's minutes have a gap of n or n - 1
     bounds = apart.select("week", F.explode(F.array("minutes", F.col("minutes") - 1)).alias("minutes"), "most")
     bounds = bounds.filter(F.abs("minutes") <= _FARTHEST).groupBy("week", "minutes").agg(F.sum("most").alias("most"))
