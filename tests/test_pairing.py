@@ -8,6 +8,7 @@ import pytest
 from tests.test_risk import ledger
 from tradeflow.config import ReconcileParams
 from tradeflow.plans.pairing import Stretch, one_to_one_reconciliation, profit_gap_by_day
+from tradeflow.plans.reconcile import ReconcileParts
 from tradeflow.sources.schemas import LEGS_SCHEMA
 
 START = dt.datetime(2025, 5, 1)
@@ -115,6 +116,15 @@ def test_profit_gap_by_day(report):
         assert d.extra_gap == sum(r.trade_realized_pnl or 0 for r in mine if not r.deal_exit)
 
 
+def test_trade_without_a_symbol_has_no_metrics(spark):
+    trade = dict(id=1, model_name="m-1233", open_time=START, close_time=START + HOUR, qty=1.0, avg_price_exit=2.0)
+    leg = ("AA", START + 3 * HOUR, START + 4 * HOUR, "1", 1.0, 1, 0.5, 0.0, "x")
+    legs = spark.createDataFrame([leg], LEGS_SCHEMA)
+    parts = ReconcileParts(ledger(spark, [trade, trade | {"id": 2, "symbol": "AA"}]), legs)
+    assert [r.symbol for r in parts.ledger_side.collect()] == ["AA"]
+    assert {r.symbol: r.tmm_vol_usd for r in parts.report().collect()} == {"AA": 2.0, None: None}
+
+
 def test_one_side_empty(spark):
     trade = dict(id=1, symbol="AA", model_name="m-1233", open_time=START, close_time=START + HOUR)
     none = spark.createDataFrame([], LEGS_SCHEMA)

@@ -486,7 +486,8 @@ def ledger_deal_metrics(
     ``matches`` is :func:`nearest_match`; ``trades`` is :func:`ledger_deals`
     built with the metric columns. The order JSON is parsed only for trades
     that fall in an interval. With key columns ``by``, intervals and trades
-    meet only within a key.
+    meet only within a key. A matched trade without a symbol has no row here,
+    as NULL equals no symbol; the report shows it with empty metrics.
     """
     won = (
         matches.filter(F.col("id").isNotNull())
