@@ -38,6 +38,11 @@ def from_epoch_millis(ms: Column) -> Column:
     return F.timestamp_add("MILLISECOND", ms, F.expr(_EPOCH))
 
 
+def from_epoch_micros(us: Column | str) -> Column:
+    """``timestamp_ntz`` that lies ``us`` microseconds after 1970-01-01 00:00."""
+    return F.timestamp_add("MICROSECOND", F.col(us) if isinstance(us, str) else us, F.expr(_EPOCH))
+
+
 def time_bin(ts: Column | str, width: dt.timedelta) -> Column:
     """Index of the fixed-width time bin holding ``ts`` (floor division)."""
     return F.floor(micros_since_epoch(ts) / F.lit(micros(width))).cast("long")

@@ -204,7 +204,7 @@ def one_to_one_reconciliation(ledger: DataFrame, legs: DataFrame, p: ReconcilePa
     parts = ReconcileParts(ledger, legs, p)
     lo, hi = parts.bound_values
     numbered = lambda df, name: materialize(df.withColumn(name, F.monotonically_increasing_id()))
-    deals = numbered(parts.clipped_deals.select("symbol", "deal_start", "deal_exit"), "deal")
+    deals = numbered(parts.deal_times, "deal")
     trades = numbered(parts.clipped_trades.select("symbol", "id", "open_msk", "close_msk"), "trade")
     inside = legs.filter((F.col("close_time") >= ntz_literal(lo)) & (F.col("entry_time") <= ntz_literal(hi)))
     money = inside.groupBy("symbol", F.col("close_time").alias("deal_exit")).agg(

@@ -18,8 +18,10 @@ Semantics kept from the dashboard this report feeds:
 * each side is clipped to the other's overall time span first, so when either
   side is empty the report is empty.
 
-Range conditions are evaluated with binned equi-joins
-(:func:`tradeflow.operators.intervals.interval_pairs`), never nested loops;
+The nearest trade is found in time order
+(:mod:`tradeflow.plans.nearest`). Other range conditions are evaluated with
+binned equi-joins (:func:`tradeflow.operators.intervals.interval_pairs`),
+never nested loops;
 one-row bounds are attached with broadcast cross joins.
 """
 
@@ -37,6 +39,7 @@ from tradeflow.functions.timecols import ntz_literal, seconds_between, shift
 from tradeflow.operators.ordered import materialize
 from tradeflow.operators.intervals import interval_pairs
 from tradeflow.plans.codes import MAX_CODES, code_names, tag_codes
+from tradeflow.plans.nearest import NearestTrades
 
 DEFAULT = ReconcileParams()
 
@@ -299,36 +302,18 @@ def candidate_matches(
     return paired.unionByName(lonely_deals).unionByName(lonely_trades)
 
 
-def nearest_match(candidates: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """One row per (symbol, deal_start, deal_exit) group: its nearest candidate.
+def nearest_match(
+    deals: DataFrame, trades: DataFrame, p: ReconcileParams = DEFAULT, by: Sequence[str] = ()
+) -> DataFrame:
+    """One row per deal with its nearest trade, and one per symbol with its earliest unpaired trade.
 
-    Least ``time_diff`` wins, NULL last; ties go to the earliest open, then
-    the earliest close, then the lowest id. All unpaired trades of a symbol
-    share the group (symbol, NULL, NULL), so one survives. The choice is an
-    aggregate (partial per task, then merged), so a busy group never has to
-    be sorted in one task. Key columns ``by`` are part of the group.
+    The nearest of a deal's :func:`candidate_matches` opens the fewest
+    seconds (``time_diff``) from the deal's start; ties go to the earliest
+    open, then the earliest close, then the lowest id. At most two trades per
+    deal are looked at (:class:`NearestTrades`). With key columns ``by``,
+    deals and trades meet only within a key.
     """
-    best = F.min(
-        F.struct(
-            F.col("time_diff").isNull().alias("_no_diff"),
-            "time_diff",
-            "open_msk",
-            "close_msk",
-            "id",
-        )
-    ).alias("_best")
-    chosen = candidates.groupBy(*by, "symbol", "deal_start", "deal_exit").agg(best)
-    return chosen.select(
-        *by,
-        "symbol",
-        F.least("deal_start", "_best.open_msk").alias("min_time"),
-        "deal_start",
-        "deal_exit",
-        F.col("_best.id").alias("id"),
-        F.col("_best.open_msk").alias("open_msk"),
-        F.col("_best.close_msk").alias("close_msk"),
-        F.col("_best.time_diff").alias("time_diff"),
-    )
+    return NearestTrades(deals, trades, p, by).matches()
 
 
 def _deal_leg_pairs(deals: DataFrame, legs: DataFrame, p: ReconcileParams, by: Sequence[str] = ()) -> DataFrame:
@@ -558,14 +543,14 @@ def ledger_deal_metrics(
 
 def unmatched_screener_deals(deals: DataFrame, trades: DataFrame, p: ReconcileParams = DEFAULT) -> DataFrame:
     """Deals for which no trade of the symbol (exact text) opens within the band."""
-    pairs = _band_pairs(deals, trades, p).select(F.col("d_symbol").alias("symbol"), F.col("d_exit").alias("deal_exit"))
-    return deals.join(pairs, ["symbol", "deal_exit"], "left_anti").select(*DEAL_COLUMNS)
+    paired = NearestTrades(deals, trades, p).deals_with_a_trade()
+    return deals.join(paired, ["symbol", "deal_exit"], "left_anti").select(*DEAL_COLUMNS)
 
 
 def unmatched_ledger_trades(trades: DataFrame, deals: DataFrame, p: ReconcileParams = DEFAULT) -> DataFrame:
     """Trades that no deal of the same symbol (exact text) covers within the band."""
-    pairs = _band_pairs(deals, trades, p).select(F.col("t_id").alias("id"))
-    return trades.join(pairs, "id", "left_anti").select(*TRADE_COLUMNS)
+    near = NearestTrades(deals, trades, p).opens_near_a_deal()
+    return trades.join(near, ["symbol", "open_msk"], "left_anti").select(*TRADE_COLUMNS)
 
 
 class ReconcileParts:
@@ -573,7 +558,7 @@ class ReconcileParts:
 
     The two one-row bounds (the model's time bounds and the deal span) are
     read once as values, so they reach the Parquet scans as pushed filters.
-    The pieces several branches of the report read (deals, clipped trades,
+    The pieces several branches of the report read (the deals' times and the
     matches) are materialised once (see
     :func:`tradeflow.operators.ordered.materialize`) instead of being
     recomputed by every branch. :meth:`release` frees persisted copies.
@@ -625,7 +610,7 @@ class ReconcileParts:
 
     @cached_property
     def deals(self) -> DataFrame:
-        return self._keep(legs_to_deals(self.legs, self.bound_values))
+        return legs_to_deals(self.legs, self.bound_values)
 
     @cached_property
     def trades(self) -> DataFrame:
@@ -639,10 +624,15 @@ class ReconcileParts:
     def clipped_deals(self) -> DataFrame:
         return clip_screener_deals(self.deals, self.bound_values)
 
+    @cached_property
+    def deal_times(self) -> DataFrame:
+        """Symbol, start and exit of the clipped deals: all that the report needs of them."""
+        return self._keep(self.clipped_deals.select(*self.by, "symbol", "deal_start", "deal_exit"))
+
     @cached_property
     def span_values(self) -> tuple:
         """``(start, end)`` of the deal span over all symbols, read once."""
-        span = self._span if self._span is not None else deal_span(self.clipped_deals)
+        span = self._span if self._span is not None else deal_span(self.deal_times)
         row = span.first()
         return (row["_s"], row["_e"]) if row is not None else (None, None)
 
@@ -654,7 +644,7 @@ class ReconcileParts:
             (F.col("open_time") <= ntz_literal(None if e is None else e - self.p.offset))
             & (F.col("close_time") >= ntz_literal(None if s is None else s - self.p.offset))
         )
-        return self._keep(clip_ledger_deals(ledger_deals(early, self.p), self.clipped_deals, (s, e)))
+        return clip_ledger_deals(ledger_deals(early, self.p), self.deal_times, (s, e))
 
     @cached_property
     def candidates(self) -> DataFrame:
@@ -662,11 +652,11 @@ class ReconcileParts:
 
     @cached_property
     def matches(self) -> DataFrame:
-        return self._keep(nearest_match(self.candidates, self.by))
+        return self._keep(nearest_match(self.deal_times, self.clipped_trades, self.p, self.by))
 
     @cached_property
     def screener_side(self) -> DataFrame:
-        return _screener_aggregates(self.clipped_deals, self.legs, self.p, self.by, with_prices=True)
+        return _screener_aggregates(self.deal_times, self.legs, self.p, self.by, with_prices=True)
 
     @cached_property
     def entry_prices(self) -> DataFrame:
@@ -799,7 +789,7 @@ class ReconcileByCode(ReconcileParts):
         # each code's own bounds are applied by the join.
         lo, hi = (ntz_literal(v) for v in self.bound_values)
         within = self.legs.filter((F.col("close_time") >= lo) & (F.col("entry_time") <= hi))
-        return self._keep(legs_to_deals(within, self.bounds, self.by))
+        return legs_to_deals(within, self.bounds, self.by)
 
     @cached_property
     def trades(self) -> DataFrame:
@@ -815,9 +805,8 @@ class ReconcileByCode(ReconcileParts):
 
     @cached_property
     def span(self) -> DataFrame:
-        # At most one row per code; its union is read once, and the table is
-        # joined once, by the clipped trades, which are materialised.
-        return deal_span(self.clipped_deals, self.by)
+        # At most one row per code; its union is read once.
+        return deal_span(self.deal_times, self.by)
 
     @cached_property
     def span_values(self) -> tuple:
@@ -836,7 +825,7 @@ class ReconcileByCode(ReconcileParts):
             & (F.col("close_time") >= ntz_literal(None if s is None else s - off))
         )
         trades = screener_clock(tag_codes(early, self.names), self.p, by=self.by)
-        return self._keep(clip_ledger_deals(trades, self.clipped_deals, self.span, self.by))
+        return clip_ledger_deals(trades, self.deal_times, self.span, self.by)
 
 
 def reconciliation_by_model_code(
