@@ -16,7 +16,7 @@ from tradeflow.plans import dashboards as dash
 from tradeflow.plans import backtest as bt
 from tradeflow.plans.backtest import forecast_backtest as _forecast_backtest
 from tradeflow.plans import ledger_reports as lr
-from tradeflow.plans import clocks, fills, odds, pairing, risk
+from tradeflow.plans import changes, clocks, fills, odds, pairing, risk
 from tradeflow.plans import quality as q
 from tradeflow.plans import reconcile as rc
 from tradeflow.plans.forecast import ForecastParts
@@ -413,6 +413,11 @@ def best_stop_by_model(spark: SparkSession, root: str) -> DataFrame:
     return risk.best_stop_by_model(_ledger(spark, root), FORECAST)
 
 
+def profit_change_by_model(spark: SparkSession, root: str) -> DataFrame:
+    """Per model name, when its trade profits changed level most clearly, and how likely chance explains it."""
+    return changes.profit_change_by_model(_ledger(spark, root), FORECAST)
+
+
 def order_fill_profit(spark: SparkSession, root: str) -> DataFrame:
     """Each trade's gross profit by its recorded orders, against the ledger's."""
     return fills.order_fill_profit(_ledger(spark, root))
