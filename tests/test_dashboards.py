@@ -50,6 +50,9 @@ def test_refresh_writes_every_listed_code_and_drops_unlisted_ones(spark, tables)
     assert {r.model_code for r in after.collect()} <= {4410}
     assert spark.read.parquet(os.path.join(target, "forecast")).filter("model_code = 1233").count() == 0
 
+    assert dashboards.refresh_dashboards(ledger, legs, models.limit(0), target).collect() == []
+    assert dashboards.dashboard_contents(spark, target).collect() == []
+
 
 def test_listed_codes_are_distinct_and_sorted(spark, tables):
     _, _, models = _inputs(spark, tables("odd"))

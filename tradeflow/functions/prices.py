@@ -7,7 +7,7 @@ instead of becoming NULL, whatever the session's ANSI setting.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # A number as the screener writes it: optional sign, decimal digits with an
@@ -51,8 +51,10 @@ def order_elements(orders: Column | str) -> Column:
     """The orders of one trade as ``array<variant>``.
 
     NULL text gives NULL. Text that is not valid JSON, or JSON that is not an
-    array, raises an error.
+    array, raises an error. Of a key that an order repeats, the last value
+    counts; the active session is set to read such text.
     """
+    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     o = F.col(orders) if isinstance(orders, str) else orders
     elems = F.parse_json(o).try_cast("array<variant>")
     return F.when(o.isNull(), F.lit(None).cast("array<variant>")).otherwise(

@@ -94,14 +94,12 @@ def refresh_dashboards(
     It is a snapshot taken right after the write (at most two rows per
     listed code), so a later refresh replacing the files does not change
     it. The tables' rows are not sorted; the dashboards order them. With no
-    code listed the tables are left as they are.
+    code listed both tables end up empty.
     """
     spark = ledger.sparkSession
     codes = listed_codes(trade_models)
-    if not codes:
-        return spark.createDataFrame([], "dashboard string, model_code bigint, rows bigint")
     rec = ReconcileByCode(ledger, legs, trade_models, reconcile).report(sort=False)
-    if forecast.tie_fanout:
+    if forecast.tie_fanout and codes:
         fc = _tagged(
             [ForecastParts(ledger, dataclasses.replace(forecast, model=str(c))).report(sort=False) for c in codes],
             codes,
