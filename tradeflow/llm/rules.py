@@ -38,7 +38,8 @@ class QualityParams:
 
 
 def _language(lang: Column) -> Column:
-    return F.when(lang.isin(*COMMON_WORDS), lang).otherwise("")
+    """The language part of a tag such as ``pt`` or ``pt-BR``, else ""; two or three letters bound how many there are."""
+    return F.coalesce(F.regexp_extract(F.lower(lang), r"^([a-z]{2,3})(?:[-_]|$)", 1), F.lit(""))
 
 
 def _without(text: str | Column, pattern: str) -> Column:
@@ -64,7 +65,7 @@ def _with_histograms(rows: DataFrame) -> DataFrame:
         return (F.octet_length("_text") - F.octet_length(F.replace(F.col("_text"), word, F.lit("")))) / F.octet_length(word)
 
     known = list(COMMON_WORDS)
-    rows = rows.withColumn("_place", F.when(F.col("_lang") != "", F.array_position(F.array(*map(F.lit, known)), F.col("_lang")).cast("int") - 1))
+    rows = rows.withColumn("_place", F.when(F.col("_lang").isin(known), F.array_position(F.array(*map(F.lit, known)), F.col("_lang")).cast("int") - 1))
     found = [F.coalesce(times(n), F.lit(0.0)) for n in range(COUNTED)]
     rows = rows.withColumns({"_chars": F.array(*[c.cast("double") for c in classes]), "_common": F.array(*found)})
     return rows.drop("_rest", "_plain", "_place")
@@ -95,7 +96,7 @@ def _tokenised(docs: DataFrame, text: Column, lang: Column, keep: list[str]) ->
 
 
 def language_references(counted: DataFrame) -> DataFrame:
-    """Histograms over all texts of each language: at most one row per language known here, and one for the rest."""
+    """Histograms over all texts of each language, and of those without one: under 20,000 short rows."""
     chars = F.array(*[F.sum(F.col("_chars")[i]) for i in range(5)])
     common = F.array(*[F.sum(F.col("_common")[i]) for i in range(COUNTED)])
     totals = counted.groupBy("_lang").agg(chars.alias("c"), common.alias("w"), F.sum("n_words").cast("double").alias("n"))
@@ -118,8 +119,9 @@ def assess_quality(docs: DataFrame, text: Column, lang: Column, keep: list[str],
     ``n_dup_lines`` counts lines with a word that equal an earlier line,
     ``n_repeat_words`` the words inside runs of eight words that the text has
     twice or more. ``base_failed`` holds for under 20 words or if over 30 % of
-    the words are repeated. A NULL text has no words; an unknown or NULL
-    language is compared with all texts of unknown language.
+    the words are repeated. A NULL text has no words; texts whose language is
+    NULL or no language tag are compared with each other. Repeated rows are
+    judged alike, and an empty table gives an empty result.
     """
     rows = _tokenised(docs, text, lang, keep)
     lines = F.filter(F.split("_text", "\n"), lambda l: l.rlike(r"[^\x20\x09-\x0D]"))
@@ -161,7 +163,7 @@ def assess_quality(docs: DataFrame, text: Column, lang: Column, keep: list[str],
                 jensen_shannon(_shares(F.col("_chars"), _sum(F.col("_chars"))), F.col("_ref_chars")),
             ),
             "word_distance": F.when(
-                (F.col("n_words") >= params.min_words) & (F.col("_lang") != ""),
+                (F.col("n_words") >= params.min_words) & F.col("_lang").isin(*COMMON_WORDS),
                 jensen_shannon(_shares(_with_rest(F.col("_common"), n), n), F.col("_ref_words")),
             ),
             "base_failed": (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words")),
