@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from tests.test_risk import ledger
-from tradeflow.plans.odds import QUANTILES, _sums_on_grid, profit_probability_forecast, sum_quantiles
+from tradeflow.plans.odds import QUANTILES, LongSums, _sums_on_grid, profit_probability_forecast, sum_quantiles
 
 
 def _errors(found, loss, sums):
@@ -47,6 +47,24 @@ def test_grid_agrees_with_enumeration():
         assert abs(chances[sums < x].sum() - weights[every < x].sum()) < 1e-3
 
 
+@pytest.mark.parametrize("draws", [64, 1000, 70_000])
+def test_many_draws_agree_with_the_full_grid(draws):
+    rng = np.random.default_rng(1)
+    values, counts = np.unique(np.round(np.append(rng.standard_t(3, 5000), np.zeros(2000)), 3), return_counts=True)
+    odds = counts / counts.sum()
+    sums, chances = LongSums(values, odds)(draws)
+    assert len(sums) < 20_000
+    every, weights = _sums_on_grid(values, odds, draws)
+    for q in QUANTILES:
+        x = sums[np.searchsorted(np.cumsum(chances), q)]
+        assert abs(weights[every <= x].sum() - q) < 0.002
+    assert abs(chances[sums < 0].sum() - weights[every < 0].sum()) < 0.002
+
+
+def test_likely_sums_keep_the_full_grid():
+    assert LongSums(np.array([-1.0, 0.5, 1.0]), np.array([0.5, 0.1, 0.4]))(100) is None
+
+
 def test_forecast_rows(spark):
     start = dt.datetime(2025, 5, 1)
     row = lambda i, profit: dict(id=i, model_name="m-1232", category_name="ok", close_time=start + dt.timedelta(hours=6 * i), net_profit=profit)

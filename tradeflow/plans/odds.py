@@ -11,7 +11,11 @@ simulation, so every run gives the same figures:
 * others lie on a grid. A profit between two points is shared by them so that
   its mean is kept, which leaves an error far below one percent of probability
   after any number of draws. The two most frequent profits lie on the grid
-  themselves, so outcomes that many sequences share are not spread out.
+  themselves, so outcomes that many sequences share are not spread out;
+* after many draws the odds change so slowly from one sum to the next that the
+  low frequencies of the same convolution give them. One transform then serves
+  all numbers of draws up to twice as many, and a step costs little. Sums that
+  still gather on few values keep the full grid.
 
 Steps are independent of each other and are dealt to many tasks.
 """
@@ -36,6 +40,9 @@ QUANTILES = (0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99)
 _CELLS = 1 << 16
 _LISTED_SUMS = 1 << 17
 _POINTS = 1 << 19
+_MANY_DRAWS = 64
+_COARSE_POINTS = 1 << 14
+_MOST_IN_ONE = 0.001  # probability that a coarse point may hold
 
 
 def profit_odds(trades: DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -61,7 +68,8 @@ def _listed_sums(values: np.ndarray, odds: np.ndarray, draws: int) -> tuple[np.n
     return sums, chances
 
 
-def _sums_on_grid(values: np.ndarray, odds: np.ndarray, draws: int) -> tuple[np.ndarray, np.ndarray]:
+def _one_draw(values: np.ndarray, odds: np.ndarray, draws: int) -> tuple[float, float, np.ndarray]:
+    """(first value, width, odds by point) of one draw on a circular grid that holds the sum of ``draws``."""
     first, second = values[np.argsort(-odds, kind="stable")[:2]]
     mean = odds @ values
     spread, farthest = draws * (odds @ (values - mean) ** 2), np.abs(values - mean).max()
@@ -76,18 +84,57 @@ def _sums_on_grid(values: np.ndarray, odds: np.ndarray, draws: int) -> tuple[np.
     below = np.floor(place + 1e-9).astype(np.int64)
     share = np.clip(place - below, 0, 1)
     one = np.bincount(below % _POINTS, odds * (1 - share), _POINTS) + np.bincount((below + 1) % _POINTS, odds * share, _POINTS)
-    chances = np.maximum(np.fft.irfft(np.fft.rfft(one) ** draws, _POINTS), 0)
-    start = round(draws * (mean - first) / width) - _POINTS // 2
-    points = np.arange(start, start + _POINTS)
-    return draws * first + width * points, chances[points % _POINTS] / chances.sum()
+    return first, width, one
+
+
+def _around_mean(chances: np.ndarray, first: float, width: float, mean: float, draws: int) -> tuple[np.ndarray, np.ndarray]:
+    """The sums that the points of a circular grid stand for, ascending, and their odds."""
+    start = round(draws * (mean - first) / width) - len(chances) // 2
+    points = np.arange(start, start + len(chances))
+    chances = np.maximum(chances, 0)
+    return draws * first + width * points, chances[points % len(chances)] / chances.sum()
+
+
+def _sums_on_grid(values: np.ndarray, odds: np.ndarray, draws: int) -> tuple[np.ndarray, np.ndarray]:
+    first, width, one = _one_draw(values, odds, draws)
+    return _around_mean(np.fft.irfft(np.fft.rfft(one) ** draws, _POINTS), first, width, odds @ values, draws)
 
 
-def sum_quantiles(values: np.ndarray, odds: np.ndarray, draws: int, quantiles: Sequence[float] = QUANTILES) -> tuple[np.ndarray, float]:
-    """Quantiles of the sum of independent draws, and the chance that it is negative."""
+class LongSums:
+    """Odds of the sums of many draws from the low frequencies of one draw."""
+
+    def __init__(self, values: np.ndarray, odds: np.ndarray):
+        self.values, self.odds, self.mean = values, odds, odds @ values
+        self._draw: dict[int, tuple[float, float, np.ndarray]] = {}  # by the most draws that it serves
+
+    def __call__(self, draws: int) -> tuple[np.ndarray, np.ndarray] | None:
+        """(sums, odds), or None if a few sums are too likely to be told from their neighbours."""
+        most = 1 << (draws - 1).bit_length()
+        if most not in self._draw:
+            first, width, one = _one_draw(self.values, self.odds, most)
+            low = np.fft.rfft(one)[: _COARSE_POINTS // 2 + 1]
+            self._draw[most] = first, width * (_POINTS // _COARSE_POINTS), np.log(np.where(low == 0, 1e-300, low))
+        first, width, low = self._draw[most]
+        if 2 * np.exp(draws * low.real).sum() / _COARSE_POINTS > _MOST_IN_ONE:
+            return None
+        fading = np.cos(np.linspace(0, np.pi / 2, len(low))) ** 2
+        return _around_mean(np.fft.irfft(fading * np.exp(draws * low), _COARSE_POINTS), first, width, self.mean, draws)
+
+
+def sum_quantiles(values: np.ndarray, odds: np.ndarray, draws: int, quantiles: Sequence[float] = QUANTILES, long_sums: LongSums | None = None) -> tuple[np.ndarray, float]:
+    """Quantiles of the sum of independent draws, and the chance that it is negative.
+
+    ``long_sums`` of the same values keeps what many calls share.
+    """
     if not draws:
         return np.zeros(len(quantiles)), 0.0
-    few = len(values) == 1 or draws == 1 or math.comb(len(values) + draws - 1, draws) <= _LISTED_SUMS
-    sums, chances = (_listed_sums if few else _sums_on_grid)(values, odds, draws)
+    # with 18 or more of both there are more sums than are listed, and counting them would take long
+    countable = min(len(values) - 1, draws) < 18
+    few = len(values) == 1 or draws == 1 or countable and math.comb(len(values) + draws - 1, draws) <= _LISTED_SUMS
+    found = None
+    if not few and draws >= _MANY_DRAWS:
+        found = (long_sums or LongSums(values, odds))(draws)
+    sums, chances = found or (_listed_sums if few else _sums_on_grid)(values, odds, draws)
     at = np.searchsorted(np.cumsum(chances), np.array(quantiles) - 1e-12)
     return sums[np.minimum(at, len(sums) - 1)], float(chances[sums < -1e-9].sum())
 
@@ -105,10 +152,11 @@ def profit_probability_forecast(ledger: DataFrame, p: ForecastParams = DEFAULT)
     names = [pnl.path_name(q) for q in QUANTILES]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        long_sums = LongSums(values, odds) if len(values) else None
         for steps in batches:
             out = {name: np.full(len(steps), np.nan) for name in [*names, "loss_probability"]}
             for row, step in enumerate(steps["step"] if len(values) else []):
-                found, loss = sum_quantiles(values, odds, step - 1)
+                found, loss = sum_quantiles(values, odds, step - 1, long_sums=long_sums)
                 for name, value in zip(names, found, strict=True):
                     out[name][row] = today + p.scale * value
                 out["loss_probability"][row] = loss
