@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tradeflow.llm import archive, language, licences, neardup, neighbours, packing, pieces, rules, toxicity, webtext
 from tradeflow.llm.components import connected_components
+from tradeflow.llm.shared import stored
 
 TOKENIZERS = os.environ["TOKENIZER_DIR"]
 DOCS = "doc_id long, text string, lang string, score double"
@@ -177,6 +178,31 @@ def test_copies_of_an_original_with_a_middle_id_are_one_class(spark):
     assert {found[i] for (i, _), near in zip(rows, alike, strict=True) if near} == {(0,)}
 
 
+def test_texts_that_are_less_alike_are_seldom_aligned(spark, monkeypatch):
+    # made-up texts: each differs from one original in 8 words of 204, so that no two are near-duplicates
+    rng = random.Random(5)
+    original = [f"w{rng.randrange(3000)}" for _ in range(204)]
+    rows = []
+    for i in range(200):
+        changed = list(original)
+        for at in rng.sample(range(5, 199), 8):
+            changed[at] = f"x{i}y{at}"
+        rows.append((i, " ".join(changed)))
+    aligned = []
+
+    def counted(df):
+        table = stored(df)
+        if "same" in df.columns:
+            aligned.append(table.count())
+        return table
+
+    monkeypatch.setattr(neardup, "stored", counted)
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    found = neardup.near_duplicates(table, F.col("doc_id"), F.col("text"))
+    assert found.select("class_id").distinct().count() == 200
+    assert sum(aligned) <= 200
+
+
 def test_components_of_a_long_chain(spark):
     edges = spark.createDataFrame([(i + 1, i) for i in range(40)] + [(100, 101), (101, 101)], "a long, b long")
     found = _rows(connected_components(edges), "node", "component")

@@ -16,7 +16,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     time. Labels live in stored tables; minima are taken before each shuffle.
     """
     both = stored(edges.select("a", "b").union(edges.select("b", "a")).where("a != b").distinct())
-    labels = stored(both.groupBy(F.col("a").alias("node")).agg(F.min(F.least("a", "b")).alias("component")))
+    labels = both.groupBy(F.col("a").alias("node")).agg(F.min(F.least("a", "b")).alias("component"))
     while True:
         near = both.join(labels, both.b == labels.node).groupBy(F.col("a").alias("node")).agg(F.min("component").alias("near"))
         step = labels.join(near, "node").select("node", "component", F.least("component", "near").alias("next"))

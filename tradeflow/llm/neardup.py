@@ -7,6 +7,9 @@ are taken and kept in text order, so two texts agree where they share k-mers
 band of functions are candidates. A candidate pair is confirmed by aligning
 the k-mers: the longest common subsequence within the band of offsets that a
 similarity of ``similarity`` allows, over the number of k-mers in either text.
+Only pairs whose signatures allow that similarity are aligned: a signature has
+one bit of each of ``SIGNATURE`` functions, so the bits in which two texts differ
+tell how alike they are.
 
 Exact copies are folded first and get their text's class. In each bucket of
 candidates every text is compared with up to ``leads`` leading texts of other
@@ -23,6 +26,8 @@ from __future__ import annotations
 import math
 from bisect import bisect_left
 from dataclasses import dataclass, replace
+from functools import reduce
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +38,7 @@ from tradeflow.llm.components import connected_components
 from tradeflow.llm.shared import code_points, slices, stored
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
+SIGNATURE = 512
 
 
 @dataclass(frozen=True)
@@ -54,7 +60,7 @@ class NearDuplicateParams:
         agree = self.similarity**self.picked
         missed = self.bands * math.log1p(-(agree**self.rows))
         rows = self.rows + 3
-        return replace(self, rows=rows, leads=2 * self.leads, bands=math.ceil(missed / math.log1p(-(agree**rows))))
+        return replace(self, rows=rows, leads=8 * self.leads, bands=math.ceil(missed / math.log1p(-(agree**rows))))
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -99,10 +105,9 @@ def kmers(texts: list[str], k: int) -> list[np.ndarray]:
     return out
 
 
-def band_hashes(h: np.ndarray, params: NearDuplicateParams) -> np.ndarray:
-    """One hash per band of the order min-hash sketch of labelled k-mers."""
-    seeds = _mix(np.arange(1, params.rows * params.bands + 1, dtype=np.uint64) * _BASE) | np.uint64(1)
-    picked = min(params.picked, len(h))
+def _order_hashes(h: np.ndarray, seeds: np.ndarray, picked: int) -> np.ndarray:
+    """Per hash function, one hash of a text's ``picked`` smallest k-mers in text order."""
+    picked = min(picked, len(h))
     sketch = np.zeros(len(seeds), dtype=np.uint64)
     some = max(1, 2_000_000 // len(h))
     for a in range(0, len(seeds), some):
@@ -115,12 +120,37 @@ def band_hashes(h: np.ndarray, params: NearDuplicateParams) -> np.ndarray:
         places.sort(axis=1)
         for p in range(picked):
             sketch[a : a + some] = _mix(sketch[a : a + some] * _BASE + h[places[:, p]])
+    return sketch
+
+
+def _seeds(functions: int) -> np.ndarray:
+    return _mix(np.arange(1, functions + 1, dtype=np.uint64) * _BASE) | np.uint64(1)
+
+
+def band_hashes(h: np.ndarray, params: NearDuplicateParams) -> np.ndarray:
+    """One hash per band of the order min-hash sketch of labelled k-mers."""
+    sketch = _order_hashes(h, _seeds(params.rows * params.bands), params.picked)
     bands = np.arange(params.bands, dtype=np.uint64)
     for row in sketch.reshape(params.bands, params.rows).T:
         bands = _mix(bands * _BASE + row)
     return bands
 
 
+def signature(h: np.ndarray, params: NearDuplicateParams) -> np.ndarray:
+    """One bit per hash function, packed; functions that agree give equal bits, others do so half the time."""
+    seeds = _seeds(SIGNATURE)
+    return np.packbits((_mix(_order_hashes(h, seeds, params.picked) ^ seeds) >> np.uint64(40)).astype(np.uint8) & 1).view(np.int64)
+
+
+def most_apart(size: int, params: NearDuplicateParams) -> int:
+    """Bits in which a text of ``size`` k-mers differs from one at the least similarity, exceeded with a chance below 0.001."""
+    agree = 1.0
+    for p in range(min(params.picked, size)):
+        agree *= max(params.similarity * size - p, 0) / (size - p)
+    differ = (1 - agree) / 2
+    return math.ceil(SIGNATURE * differ + 3.2 * math.sqrt(SIGNATURE * differ * (1 - differ)))
+
+
 def aligned_similarity(a: np.ndarray, b: np.ndarray, least: float) -> float:
     """Share of k-mers that align in order within the band; 0 once ``least`` is out of reach."""
     total = len(a) + len(b)
@@ -159,12 +189,21 @@ def _sketches(params: NearDuplicateParams):
     return run
 
 
-def _sequences(k: int):
+def _sequences(params: NearDuplicateParams):
     def run(batches):
         for batch in batches:
             for start, texts in slices(batch.column(1).to_pylist()):
-                rows = [h.view(np.int64) for h in kmers(texts, k)]
-                yield pa.record_batch([batch.column(0).slice(start, len(texts)), pa.array(rows, pa.list_(pa.int64()))], ["id", "kmers"])
+                every = kmers(texts, params.words)
+                bits = [signature(h, params) if len(h) else None for h in every]
+                yield pa.record_batch(
+                    [
+                        batch.column(0).slice(start, len(texts)),
+                        pa.array([h.view(np.int64) for h in every], pa.list_(pa.int64())),
+                        pa.array(bits, pa.list_(pa.int64())),
+                        pa.array([most_apart(len(h), params) for h in every], pa.int32()),
+                    ],
+                    ["id", "kmers", "bits", "apart"],
+                )
 
     return run
 
@@ -196,12 +235,31 @@ def _aligned(least: float):
     return run
 
 
-def _undecided(members: DataFrame, classes: DataFrame) -> DataFrame:
-    """Rows (id, bucket, class) of the buckets that hold texts of several classes, stored."""
+def _differing(a: Column, b: Column) -> Column:
+    """Number of bits in which two signatures differ."""
+    return reduce(add, (F.bit_count(a[i].bitwiseXOR(b[i])) for i in range(SIGNATURE // 64)))
+
+
+def _named(members: DataFrame, classes: DataFrame) -> DataFrame:
+    """Rows (id, bucket, class) of ``members``; a text without links is its own class."""
     named = members.join(classes, members.id == classes.node, "left")
-    named = stored(named.select("id", "bucket", F.coalesce("component", "id").alias("class")))
+    return named.select("id", "bucket", F.coalesce("component", "id").alias("class"))
+
+
+def _merged(classes: DataFrame, links: DataFrame) -> DataFrame:
+    """``classes`` (node, component) joined up by further links (a, b), stored; only links between classes are followed."""
+    left, right = classes.toDF("a", "of_a"), classes.toDF("b", "of_b")
+    between = links.join(left, "a", "left").join(right, "b", "left").select(F.coalesce("of_a", "a").alias("a"), F.coalesce("of_b", "b").alias("b"))
+    merges = connected_components(between)
+    known = classes.union(merges.select("node", F.col("node").alias("component"))).distinct()
+    known = known.join(merges.toDF("component", "smallest"), "component", "left")
+    return stored(known.select("node", F.coalesce("smallest", "component").alias("component")))
+
+
+def _undecided(named: DataFrame) -> DataFrame:
+    """Those rows (id, bucket, class) whose buckets hold texts of several classes."""
     mixed = named.groupBy("bucket").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
-    return stored(named.join(mixed, "bucket").select("id", "bucket", "class"))
+    return named.join(mixed, "bucket").select("id", "bucket", "class")
 
 
 def _leading(members: DataFrame, links: DataFrame, most: int) -> DataFrame:
@@ -230,27 +288,31 @@ def near_duplicates(docs: DataFrame, key: Column, text: Column, params: NearDupl
 
     links = texts.select(F.col("head").alias("a"), F.col("head").alias("b")).limit(0)
     classes = links.toDF("node", "component")
-    members = _undecided(texts.select(F.col("head").alias("id"), F.explode("bands").alias("bucket")), classes)
+    members = stored(_undecided(texts.select(F.col("head").alias("id"), F.explode("bands").alias("bucket"), F.col("head").alias("class"))))
     chosen = rows.join(members.select("id").distinct(), "id", "left_semi")
-    sequences = stored(chosen.mapInArrow(_sequences(params.words), "id long, kmers array<long>"))
+    sequences = stored(chosen.mapInArrow(_sequences(params), "id long, kmers array<long>, bits array<long>, apart int"))
+    signatures = sequences.select("id", "bits", "apart")
+    met = links
 
     while not members.isEmpty():
         leading = _leading(members, links, params.leads)
-        leads = leading.groupBy("bucket").agg(F.collect_list(F.struct("id", "class")).alias("leads"))
-        others = F.explode(F.filter("leads", lambda x: x["class"] != F.col("class"))["id"])
-        pairs = members.join(leads, "bucket").select("id", others.alias("lead"))
-        pairs = pairs.select(F.least("id", "lead").alias("a"), F.greatest("id", "lead").alias("b")).distinct()
+        leads = leading.join(signatures, "id").groupBy("bucket").agg(F.collect_list(F.struct("id", "class", "bits")).alias("leads"))
+        alike = F.filter("leads", lambda x: (x["class"] != F.col("class")) & (_differing(x["bits"], F.col("bits")) <= F.col("apart")))
+        pairs = members.join(signatures, "id").join(leads, "bucket").select("id", F.explode(alike["id"]).alias("lead"))
+        pairs = pairs.select(F.least("id", "lead").alias("a"), F.greatest("id", "lead").alias("b")).distinct().join(met, ["a", "b"], "left_anti")
         pairs = pairs.join(sequences.select(F.col("id").alias("a"), F.col("kmers").alias("left")), "a")
         pairs = pairs.join(sequences.select(F.col("id").alias("b"), F.col("kmers").alias("right")), "b")
         judged = stored(pairs.select("a", "b", "left", "right").mapInArrow(_aligned(params.similarity), "a long, b long, same boolean"))
-        links = links.union(judged.where("same").select("a", "b"))
-        classes = connected_components(links)
+        met = met.union(judged.select("a", "b"))
+        found = judged.where("same").select("a", "b")
+        links = links.union(found)
+        classes = _merged(classes, found)
         # a leading text has met all of its bucket
         rest = members.select("id", "bucket").join(leading, ["id", "bucket"], "left_anti")
-        others = _undecided(rest, classes).select("id").distinct()
+        others = _undecided(_named(rest, classes)).select("id").distinct()
         params = params.stricter()
-        buckets = sequences.join(others, "id", "left_semi").mapInArrow(_buckets(params), "id long, bucket long")
-        members = _undecided(buckets.distinct(), classes)
+        buckets = sequences.select("id", "kmers").join(others, "id", "left_semi").mapInArrow(_buckets(params), "id long, bucket long")
+        members = stored(_undecided(stored(_named(buckets.distinct(), classes))))
 
     named = texts.join(classes, texts["head"] == classes.node, "left").select("content", "size", F.coalesce("component", "head").alias("class_id"))
     found = sketches.select("id", "content", "size").join(named, ["content", "size"], "left")
