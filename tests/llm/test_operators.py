@@ -344,3 +344,20 @@ def test_web_text_without_article_elements_keeps_what_some_pages_share(spark):
         texts[i] = (" ".join(body),)
     found = _rows(webtext.extract_text(spark.createDataFrame(pages, "page_id long, url string, html string")), "page_id", "text")
     assert found == texts
+
+
+def test_articles_lose_what_their_host_repeats_but_not_their_own_text(spark):
+    notice = "All stories on this site may be printed for use in schools"
+    release = "The town opens its new bridge over the river on the first day of May"
+    pages, texts = [], {}
+    for i in range(8):
+        own = f"Story {i} " + " ".join(f"w{i}x{j}" for j in range(30))
+        pages.append((i, f"http://a.example/{i}", f"<article><p>{own}</p><p>{notice}</p><p>End of {i}</p></article>"))
+        texts[i] = (f"{own} End of {i}",)
+    pages.append((10, "http://a.example/10", f"<article>Short</article><footer>{notice}</footer>"))
+    texts[10] = ("Short",)
+    for i in (8, 9):  # two versions of one article
+        pages.append((i, f"http://b.example/{i}", f"<article><p>{release}</p><p>Version {i}</p></article>"))
+        texts[i] = (f"{release} Version {i}",)
+    found = _rows(webtext.extract_text(spark.createDataFrame(pages, "page_id long, url string, html string")), "page_id", "text")
+    assert found == texts
