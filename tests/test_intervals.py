@@ -42,6 +42,22 @@ def test_totals_equal_those_of_all_pairs(spark):
     assert len(found) == len(expected) and set(found) == expected
 
 
+def test_totals_over_many_days(spark):
+    rng = random.Random(6)
+    hour = 3_600 * SECOND
+    points = [(rng.choice("AB"), START + rng.randint(0, 1_500) * hour, rng.choice([None, 1, 5]), str(i)) for i in range(900)]
+    intervals = [(rng.choice("AB"), start, start + rng.choice([0, 5, 6, 30, 300, 1_400]) * hour) for start in (START + rng.randint(-9, 1_500) * hour for _ in range(150))]
+    inside = {i: [p for p in points if p[0] == i[0] and i[1] <= p[1] <= i[2]] for i in intervals}
+    expected = {(*i, len(ps), sum(p[2] for p in ps if p[2]) or None, max(int(p[3]) for p in ps)) for i, ps in inside.items() if ps}
+    batch = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(batch)
+    try:
+        spark.conf.set(batch, "3")  # cells go on from batch to batch
+        assert {tuple(r) for r in totals(spark, points, intervals).collect()} == expected
+    finally:
+        spark.conf.set(batch, before)
+
+
 def test_values_outside_every_interval_are_not_read(spark):
     points = [("AA", START, 1, "1"), ("AA", START + 9 * SECOND, 1, "no number"), ("BB", START, 1, "no number")]
     found = totals(spark, points, [("AA", START, START + SECOND)]).collect()

@@ -4,6 +4,7 @@ import datetime as dt
 import random
 
 from tradeflow.config import ReconcileParams
+from tradeflow.plans.nearest import NearestTrades
 from tradeflow.plans.reconcile import candidate_matches, nearest_match, unmatched_ledger_trades, unmatched_screener_deals
 
 START = dt.datetime(2025, 5, 1)
@@ -66,3 +67,8 @@ def test_one_side_empty(spark):
     deals, trades = [("AA", START, START + MINUTE)], [(1, "AA", START, START)]
     for d, t in ((deals, []), ([], trades), ([], [])):
         assert sorted(map(tuple, nearest_match(*made_up(spark, d, t)).collect()), key=repr) == sorted(expected(d, t)[0], key=repr)
+
+
+def test_a_short_deal_is_one_row_of_the_time_line(spark):
+    deals = [("AA", START + 600 * i * MINUTE, START + (600 * i + 5) * MINUTE) for i in range(1, 4)]
+    assert NearestTrades(*made_up(spark, deals, []), ReconcileParams()).line.count() == len(deals)
